@@ -90,3 +90,14 @@ def model_cost_rollup(costs: DataFrame) -> DataFrame:
         F.sum("credits_used").alias("total_credits"),
         F.sum("execution_ms").alias("total_execution_ms"),
     ).withColumn("avg_credits", F.col("total_credits") / F.col("matched_runs"))
+
+
+# DuckDB statements that state the same results, used as independent checks.
+RECENT_QUERIES_SQL = """
+SELECT * FROM account_history
+ORDER BY start_time DESC NULLS LAST, query_id ASC NULLS LAST, end_time DESC NULLS LAST LIMIT 100
+"""
+
+STORAGE_USAGE_SQL = "SELECT * FROM storage_daily"
+
+CREDIT_USAGE_SQL = "SELECT * FROM warehouse_metering"

@@ -158,3 +158,18 @@ def run_failure_risk(facts: RunFacts, prior_strength: float = 5.0, half_life_day
         F.when(F.col("_last_err") == 1.0, F.lit("error")).otherwise(F.lit("success")).alias("last_status"),
     )
     return scored
+
+
+# DuckDB statement that states the same result over the raw run facts.
+MODEL_RUN_STATS_SQL = """
+WITH res AS (SELECT DISTINCT ON (invocation_id, unique_id) * FROM run_models)
+SELECT split_part(unique_id, '.', 2) AS project_name, model_name, count(*) AS results,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'skipped') AS skips,
+       min(started_at) AS first_started, max(started_at) AS last_started,
+       avg(execution_time) FILTER (WHERE status = 'success') AS avg_success_seconds,
+       max(execution_time) FILTER (WHERE status = 'success') AS max_success_seconds,
+       arg_max_null(status, (started_at, invocation_id)) FILTER (WHERE started_at IS NOT NULL) AS last_status
+FROM res GROUP BY 1, 2
+"""

@@ -681,3 +681,186 @@ def job_progress(log: DataFrame) -> DataFrame:
         F.sum(is_end * (F.col("_status") == "FAILED").cast("long")).over(running).alias("failed"),
         (F.sum(is_start).over(running) - F.sum(is_end).over(running)).alias("running"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Evolving and advancing a stored log
+
+_FLAT_TYPES = {
+    "processing_time_sec": "long", "total_models": "long", "successful_models": "long",
+    "failed_models": "long", "skipped_models": "long",
+    "execution_start_tmstp": "timestamp_ntz", "execution_end_tmstp": "timestamp_ntz",
+    **{c: "long" for c in COUNTERS},
+}
+
+
+def log_migrate(old_log: DataFrame) -> DataFrame:
+    """Bring a log of an older layout up to the current flat columns.
+
+    Missing columns are added as NULL without rewriting present values; a row
+    with no (or a NULL) ``record_type`` becomes a JOB record with NULL
+    ``model_name``.  Applying it to its own output changes nothing.
+    """
+    present = set(old_log.columns)
+    cols = {}
+    for name in LOG_COLUMNS:
+        if name not in present:
+            cols[name] = F.lit(None).cast(_FLAT_TYPES.get(name, "string"))
+    df = old_log.withColumns(cols) if cols else old_log
+    was_untyped = F.col("record_type").isNull()
+    df = df.withColumns({
+        "model_name": F.when(was_untyped, F.lit(None).cast("string")).otherwise(F.col("model_name")),
+        "record_type": F.coalesce(F.col("record_type"), F.lit("JOB")),
+    })
+    return df.select(*LOG_COLUMNS, *[c for c in old_log.columns if c not in LOG_COLUMNS])
+
+
+def advance_log(existing: DataFrame, batch: RunFacts, metrics: DataFrame | None = None) -> DataFrame:
+    """Merge the records computed from a batch of run facts into a stored log.
+
+    A batch carries every fact of the runs it mentions (new runs, and repeated
+    deliveries of runs that were still open), so the batch's record of a key
+    is that key's full current state: it replaces the stored record, new keys
+    are added and all other records stay.  Keys compare null-safely.
+    """
+    from millrace.operators.keyed import merge_upsert
+
+    fresh = execution_log(batch, metrics)
+    return merge_upsert(existing.select(*fresh.columns), fresh, LOG_KEY)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements that state the same results over the raw run facts, used
+# as independent checks of the DataFrame plans.
+
+_DISTINCT_FACTS_SQL = """
+jobs AS (SELECT DISTINCT ON (invocation_id) * FROM run_jobs),
+res AS (SELECT DISTINCT ON (invocation_id, unique_id) * FROM run_models)
+"""
+
+QUERY_METRICS_SQL = """
+SELECT query_id, source, rows_produced, rows_inserted, rows_updated, rows_deleted, rows_written_to_result FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY prio DESC, start_time DESC NULLS LAST,
+         rows_produced DESC NULLS LAST, rows_inserted DESC NULLS LAST) AS rn FROM (
+    SELECT query_id, 'session' AS source, 1 AS prio, start_time, rows_produced, rows_inserted,
+           0::BIGINT AS rows_updated, 0::BIGINT AS rows_deleted, 0::BIGINT AS rows_written_to_result
+    FROM session_history
+    UNION ALL
+    SELECT query_id, 'account', 0, start_time, rows_produced, rows_inserted, rows_updated, rows_deleted,
+           rows_written_to_result
+    FROM account_history) WHERE query_id IS NOT NULL) WHERE rn = 1
+"""
+
+RUN_RESULT_SUMMARY_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL}
+SELECT j.invocation_id, count(r.invocation_id) AS total_models,
+       count(*) FILTER (WHERE r.status = 'success') AS successful_models,
+       count(*) FILTER (WHERE r.status = 'error') AS failed_models,
+       count(*) FILTER (WHERE r.status = 'skipped') AS skipped_models,
+       CASE WHEN count(*) FILTER (WHERE r.status = 'error') > 0 THEN 'FAILED' ELSE 'SUCCESS' END AS job_status
+FROM jobs j LEFT JOIN res r USING (invocation_id) GROUP BY j.invocation_id
+"""
+
+_EXEC_TYPE_SQL = """CASE WHEN {m} IS NULL OR {m} = 'view' THEN 'VIEW_REFRESH'
+  WHEN {m} = 'incremental' THEN CASE WHEN {fr} THEN 'TRUNCATE_FULL_LOAD' ELSE 'INCREMENTAL_LOAD' END
+  WHEN {m} = 'table' THEN 'TRUNCATE_FULL_LOAD' WHEN {m} = 'ephemeral' THEN 'CTE_EPHEMERAL'
+  ELSE 'FULL_LOAD' END"""
+
+EXECUTION_TYPE_MAP_SQL = f"""
+WITH res AS (SELECT DISTINCT ON (invocation_id, model_name) * FROM run_models),
+jobs AS (SELECT DISTINCT ON (invocation_id) * FROM run_jobs)
+SELECT r.invocation_id, r.model_name, r.materialization, coalesce(j.full_refresh, false) AS full_refresh,
+       {_EXEC_TYPE_SQL.format(m='r.materialization', fr='coalesce(j.full_refresh, false)')} AS execution_type
+FROM res r LEFT JOIN jobs j USING (invocation_id)
+"""
+
+DEPENDENCY_MAP_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL},
+e AS (SELECT invocation_id, model_name, i, depends_on[i] AS node, str_split(depends_on[i], '.') AS parts
+      FROM (SELECT *, unnest(generate_series(1, len(depends_on))) AS i FROM res WHERE started_at IS NOT NULL))
+SELECT 'JOB_' || invocation_id AS process_step_id, model_name, 'source_' || i AS source_key,
+       CASE WHEN parts[1] = 'model' THEN 'ref'
+            WHEN parts[1] IN ('source', 'seed', 'snapshot', 'test', 'analysis', 'exposure') THEN parts[1]
+            ELSE 'unknown_' || parts[1] END AS source_type,
+       CASE WHEN parts[1] = 'source' THEN CASE WHEN len(parts) >= 4 THEN parts[3] || '.' || parts[4] END
+            ELSE CASE WHEN len(parts) >= 3 THEN parts[3] END END AS source_name,
+       node AS node_id
+FROM e
+"""
+
+_CLEAN_SQL = "left(replace(replace(coalesce({m}, 'Unknown error'), chr(13), ''), chr(10), ' '), 500)"
+
+EXECUTION_LOG_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL},
+summary AS ({RUN_RESULT_SUMMARY_SQL.replace('WITH ' + _DISTINCT_FACTS_SQL, '')}),
+metrics AS ({QUERY_METRICS_SQL}),
+m0 AS (
+  SELECT r.*, j.ended_at AS run_ended_at, coalesce(j.full_refresh, false) AS fr,
+         CASE WHEN r.status = 'success' THEN 'SUCCESS'
+              WHEN r.status = 'error' AND j.ended_at IS NOT NULL THEN 'FAILED' ELSE 'RUNNING' END AS st
+  FROM res r LEFT JOIN jobs j USING (invocation_id) WHERE r.started_at IS NOT NULL),
+m AS (
+  SELECT *, CASE WHEN st = 'SUCCESS' THEN ended_at WHEN st = 'FAILED' THEN coalesce(ended_at, run_ended_at) END
+         AS end_ts FROM m0)
+SELECT 'JOB_' || m.invocation_id AS process_step_id, 'MODEL' AS record_type, m.model_name,
+       st AS execution_status_name, CASE WHEN st = 'RUNNING' THEN 'N' ELSE 'Y' END AS execution_completed_ind,
+       m.started_at AS execution_start_tmstp, end_ts AS execution_end_tmstp,
+       date_diff('second', date_trunc('second', m.started_at), date_trunc('second', end_ts)) AS processing_time_sec,
+       {_EXEC_TYPE_SQL.format(m='m.materialization', fr='m.fr')} AS execution_type_name,
+       CASE WHEN st = 'SUCCESS' THEN coalesce(q.rows_produced, 0) ELSE 0 END AS rows_produced,
+       CASE WHEN st = 'SUCCESS' THEN coalesce(q.rows_inserted, 0) ELSE 0 END AS rows_inserted,
+       CASE WHEN st = 'SUCCESS' THEN coalesce(q.rows_updated, 0) ELSE 0 END AS rows_updated,
+       CASE WHEN st = 'SUCCESS' THEN coalesce(q.rows_deleted, 0) ELSE 0 END AS rows_deleted,
+       CASE WHEN st = 'SUCCESS' THEN coalesce(q.rows_written_to_result, 0) ELSE 0 END AS rows_written_to_result,
+       NULL::BIGINT AS total_models, NULL::BIGINT AS successful_models, NULL::BIGINT AS failed_models,
+       NULL::BIGINT AS skipped_models,
+       CASE WHEN st = 'FAILED' THEN {_CLEAN_SQL.format(m='m.message')} END AS error_message,
+       'N' AS deleted_ind
+FROM m LEFT JOIN metrics q ON m.st = 'SUCCESS' AND q.query_id = m.query_id_end
+UNION ALL
+SELECT 'JOB_' || j.invocation_id, 'JOB', NULL,
+       CASE WHEN j.ended_at IS NULL THEN 'RUNNING' ELSE s.job_status END,
+       CASE WHEN j.ended_at IS NULL THEN 'N' ELSE 'Y' END,
+       j.started_at, j.ended_at,
+       date_diff('second', date_trunc('second', j.started_at), date_trunc('second', j.ended_at)),
+       'DBT_JOB_RUN', NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN j.ended_at IS NOT NULL THEN s.total_models END,
+       CASE WHEN j.ended_at IS NOT NULL THEN s.successful_models END,
+       CASE WHEN j.ended_at IS NOT NULL THEN s.failed_models END,
+       CASE WHEN j.ended_at IS NOT NULL THEN s.skipped_models END,
+       NULL, 'N'
+FROM jobs j LEFT JOIN summary s USING (invocation_id)
+"""
+
+LOG_MODEL_FAILURE_SQL = f"""
+WITH log AS ({EXECUTION_LOG_SQL}), {_DISTINCT_FACTS_SQL}
+SELECT l.process_step_id, l.model_name, l.execution_status_name, l.execution_completed_ind,
+       l.execution_end_tmstp, l.processing_time_sec, 'MODEL_EXECUTION_FAILED' AS error_type, l.error_message,
+       r.query_id_start, 'MODEL_FAILED' AS current_step, 2 AS last_step_number, 'MODEL_FAILED' AS last_step_type
+FROM log l JOIN res r ON l.process_step_id = 'JOB_' || r.invocation_id AND l.model_name = r.model_name
+WHERE l.record_type = 'MODEL' AND l.execution_status_name = 'FAILED'
+"""
+
+JOB_SUMMARY_SQL = f"""
+WITH log AS ({EXECUTION_LOG_SQL}), {_DISTINCT_FACTS_SQL},
+rows AS (SELECT 'JOB_' || invocation_id AS process_step_id, sum(row_count) AS total_rows
+         FROM res WHERE status = 'success' AND started_at IS NOT NULL GROUP BY 1)
+SELECT l.process_step_id, l.execution_status_name, l.execution_start_tmstp, l.execution_end_tmstp,
+       rows.total_rows,
+       CASE WHEN l.execution_status_name <> 'RUNNING' THEN l.execution_status_name END AS job_status,
+       l.total_models, l.successful_models AS successful, l.failed_models AS failed
+FROM log l LEFT JOIN rows USING (process_step_id) WHERE l.record_type = 'JOB'
+"""
+
+INTERRUPTED_RUNS_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL},
+p AS (SELECT invocation_id, count(ended_at) AS models_finished,
+             arg_max(model_name, (started_at, model_name)) FILTER (WHERE started_at IS NOT NULL AND ended_at IS NULL)
+               AS cut_off_model,
+             arg_max(model_name, (ended_at, model_name)) FILTER (WHERE ended_at IS NOT NULL) AS last_finished_model,
+             max(ended_at) AS last_finished_at
+      FROM res GROUP BY invocation_id)
+SELECT 'JOB_' || j.invocation_id AS process_step_id, j.started_at, coalesce(p.models_finished, 0) AS models_finished,
+       p.cut_off_model, p.last_finished_model, p.last_finished_at
+FROM jobs j LEFT JOIN p USING (invocation_id) WHERE j.ended_at IS NULL
+"""

@@ -258,3 +258,56 @@ m AS (
     AND (t.valid_to IS NULL OR t.valid_to > CAST(o.order_date AS TIMESTAMP)))
 SELECT order_id, customer_id, order_date, tier FROM m WHERE rn = 1
 """
+
+ORDERS_UNIQUE_CHECK_SQL = """
+SELECT id AS order_id, count(*) AS n_records FROM shop_orders WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+ORDERS_NOT_NULL_CHECK_SQL = f"SELECT * FROM ({STG_ORDERS_SQL}) WHERE order_id IS NULL"
+
+ORDER_STATUS_ACCEPTED_CHECK_SQL = """
+SELECT status AS order_status, count(*) AS n_records FROM shop_orders
+WHERE status IS NOT NULL AND status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
+GROUP BY status
+"""
+
+ORDERS_CUSTOMER_RELATIONSHIP_CHECK_SQL = """
+SELECT o.id AS order_id, o.user_id AS customer_id FROM shop_orders o
+WHERE o.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.id = o.user_id)
+"""
+
+PAYMENT_TOTAL_CHECK_SQL = """
+SELECT orderid AS order_id, sum(amount) AS total_amount FROM shop_payments GROUP BY orderid HAVING sum(amount) < 0
+"""
+
+RUN_RESULTS_UNIQUE_CHECK_SQL = """
+SELECT invocation_id, model_name, count(*) AS n_records FROM run_models
+WHERE invocation_id IS NOT NULL AND model_name IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+SHOP_DATA_TESTS_SQL = f"""
+WITH t AS (
+  SELECT 'customers_customer_id_unique' AS test_name,
+         (SELECT count(*) FROM (SELECT id FROM shop_customers WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+           AS failures
+  UNION ALL SELECT 'customers_customer_id_not_null', (SELECT count(*) FROM shop_customers WHERE id IS NULL)
+  UNION ALL SELECT 'orders_order_id_unique', (SELECT count(*) FROM ({ORDERS_UNIQUE_CHECK_SQL}))
+  UNION ALL SELECT 'orders_order_id_not_null', (SELECT count(*) FROM shop_orders WHERE id IS NULL)
+  UNION ALL SELECT 'orders_order_status_accepted',
+    (SELECT coalesce(sum(n_records), 0) FROM ({ORDER_STATUS_ACCEPTED_CHECK_SQL}))
+  UNION ALL SELECT 'orders_customer_id_relationship', (SELECT count(*) FROM ({ORDERS_CUSTOMER_RELATIONSHIP_CHECK_SQL}))
+  UNION ALL SELECT 'payments_total_not_negative', (SELECT count(*) FROM ({PAYMENT_TOTAL_CHECK_SQL})))
+SELECT test_name, failures::BIGINT AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""
+
+SOURCE_SCAN_ORDERS_SQL = "SELECT * FROM shop_orders"
+
+MODEL_ROW_COUNTS_SQL = f"""
+SELECT 'stg_customers' AS model_name, (SELECT count(*) FROM shop_customers) AS row_count
+UNION ALL SELECT 'stg_orders', (SELECT count(*) FROM shop_orders)
+UNION ALL SELECT 'stg_payments', (SELECT count(*) FROM shop_payments)
+UNION ALL SELECT 'customer_orders', (SELECT count(*) FROM ({CUSTOMER_ORDERS_SQL}))
+UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM shop_customers)
+UNION ALL SELECT 'fct_orders', (SELECT count(*) FROM ({CURRENT_ORDERS_SQL}))
+UNION ALL SELECT 'customer_metrics', (SELECT count(*) FROM ({CUSTOMER_METRICS_SQL}))
+"""
