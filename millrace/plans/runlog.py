@@ -677,8 +677,10 @@ def job_progress(log: DataFrame) -> DataFrame:
         F.row_number().over(ordered).cast("long").alias("event_seq"),
         "event_time", "model_name", "event_type",
         F.sum(is_start).over(running).alias("total_models"),
-        F.sum(is_end * (F.col("_status") == "SUCCESS").cast("long")).over(running).alias("completed"),
-        F.sum(is_end * (F.col("_status") == "FAILED").cast("long")).over(running).alias("failed"),
+        F.sum(F.when(F.col("_status") == "SUCCESS", is_end).otherwise(F.lit(0).cast("long")))
+        .over(running).alias("completed"),
+        F.sum(F.when(F.col("_status") == "FAILED", is_end).otherwise(F.lit(0).cast("long")))
+        .over(running).alias("failed"),
         (F.sum(is_start).over(running) - F.sum(is_end).over(running)).alias("running"),
     )
 
@@ -864,3 +866,209 @@ SELECT 'JOB_' || j.invocation_id AS process_step_id, j.started_at, coalesce(p.mo
        p.cut_off_model, p.last_finished_model, p.last_finished_at
 FROM jobs j LEFT JOIN p USING (invocation_id) WHERE j.ended_at IS NULL
 """
+
+# The log with each record's row count, destination and query ids.
+LOG_DETAIL_SQL = f"""
+WITH log AS ({EXECUTION_LOG_SQL}), {_DISTINCT_FACTS_SQL},
+d AS (SELECT 'JOB_' || invocation_id AS process_step_id, model_name, unique_id, database, schema, identifier,
+             query_id_start, query_id_end, status, row_count, depends_on
+      FROM res WHERE started_at IS NOT NULL),
+jr AS (SELECT process_step_id, sum(row_count) FILTER (WHERE status = 'success') AS rc FROM d GROUP BY 1)
+SELECT l.*, d.unique_id, d.database, d.schema, d.identifier,
+       d.database || '.' || d.schema || '.' || d.identifier AS full_name, d.query_id_start,
+       CASE WHEN l.execution_status_name = 'SUCCESS' THEN d.query_id_end END AS query_id_end,
+       CASE WHEN l.record_type = 'JOB' THEN jr.rc
+            WHEN l.execution_status_name = 'SUCCESS' THEN d.row_count END AS row_count
+FROM log l
+LEFT JOIN d ON l.record_type = 'MODEL' AND d.process_step_id = l.process_step_id AND d.model_name = l.model_name
+LEFT JOIN jr ON l.record_type = 'JOB' AND jr.process_step_id = l.process_step_id
+"""
+
+_RECORDS_SQL = f"""
+SELECT process_step_id, record_type, model_name, execution_status_name, execution_type_name,
+       execution_start_tmstp, execution_end_tmstp, row_count FROM ({LOG_DETAIL_SQL})
+"""
+JOB_RECORDS_SQL = _RECORDS_SQL
+JOB_RECORDS_JOB_FIRST_SQL = _RECORDS_SQL
+
+JOB_MODELS_SQL = f"""
+SELECT process_step_id, model_name, execution_status_name, execution_type_name, execution_start_tmstp,
+       execution_end_tmstp, row_count, database, schema, identifier AS "table"
+FROM ({LOG_DETAIL_SQL}) WHERE record_type = 'MODEL'
+"""
+
+FAILED_MODELS_SQL = f"""
+SELECT process_step_id, model_name, full_name AS "table", execution_start_tmstp, execution_end_tmstp, error_message
+FROM ({LOG_DETAIL_SQL}) WHERE record_type = 'MODEL' AND execution_status_name = 'FAILED'
+"""
+
+JOB_WITH_MODELS_SQL = f"""
+WITH log AS ({EXECUTION_LOG_SQL})
+SELECT j.process_step_id, j.execution_status_name AS job_status, j.execution_start_tmstp AS job_start,
+       j.execution_end_tmstp AS job_end, m.model_name, m.execution_status_name AS model_status,
+       m.execution_type_name AS model_execution_type, m.execution_start_tmstp AS model_start,
+       m.execution_end_tmstp AS model_end
+FROM (SELECT * FROM log WHERE record_type = 'JOB') j
+LEFT JOIN (SELECT * FROM log WHERE record_type = 'MODEL') m USING (process_step_id)
+"""
+
+LOG_MODEL_START_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL}
+SELECT 'JOB_' || r.invocation_id AS process_step_id, 'MODEL' AS record_type, r.model_name,
+       'RUNNING' AS execution_status_name, 'N' AS execution_completed_ind, r.started_at AS execution_start_tmstp,
+       {_EXEC_TYPE_SQL.format(m='r.materialization', fr='coalesce(j.full_refresh, false)')} AS execution_type_name,
+       r.database AS destination_database, r.schema AS destination_schema, r.identifier AS destination_table,
+       r.materialization AS destination_materialization,
+       r.database || '.' || r.schema || '.' || r.identifier AS destination_full_name,
+       len(r.depends_on)::INTEGER AS source_count, 0::BIGINT AS rows_produced, 0::BIGINT AS rows_inserted,
+       0::BIGINT AS rows_updated, 0::BIGINT AS rows_deleted, 0::BIGINT AS rows_written_to_result,
+       'MODEL_STARTED' AS current_step, r.query_id_start
+FROM res r LEFT JOIN jobs j USING (invocation_id) WHERE r.started_at IS NOT NULL
+"""
+
+LOG_MODEL_SUCCESS_SQL = f"""
+SELECT process_step_id, model_name, execution_status_name, execution_completed_ind, execution_end_tmstp,
+       processing_time_sec, rows_produced, rows_inserted, rows_updated, rows_deleted, rows_written_to_result,
+       query_id_end, 'MODEL_COMPLETED' AS current_step, 2 AS last_step_number, 'MODEL_COMPLETE' AS last_step_type
+FROM ({LOG_DETAIL_SQL}) WHERE record_type = 'MODEL' AND execution_status_name = 'SUCCESS'
+"""
+
+LOG_JOB_END_SQL = f"""
+SELECT process_step_id, execution_status_name, execution_completed_ind, execution_end_tmstp, processing_time_sec,
+       total_models, successful_models, failed_models, skipped_models,
+       CASE WHEN execution_status_name = 'FAILED' THEN failed_models END AS error_count,
+       'JOB_COMPLETED' AS current_step, 2 AS last_step_number, 'JOB_COMPLETE' AS last_step_type
+FROM ({EXECUTION_LOG_SQL}) WHERE record_type = 'JOB' AND execution_end_tmstp IS NOT NULL
+"""
+
+ROWS_AFFECTED_ROLLUP_SQL = f"""
+SELECT CASE grouping(process_step_id, model_name) WHEN 0 THEN 'model' WHEN 1 THEN 'job' ELSE 'all' END AS level,
+       process_step_id, model_name, sum(rows_inserted) AS rows_inserted, sum(rows_updated) AS rows_updated,
+       sum(rows_deleted) AS rows_deleted
+FROM ({EXECUTION_LOG_SQL}) WHERE record_type = 'MODEL' GROUP BY ROLLUP (process_step_id, model_name)
+"""
+
+MODEL_COSTS_SQL = f"""
+WITH best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY start_time DESC NULLS LAST,
+                 credits_used DESC NULLS LAST) AS rn FROM account_history WHERE query_id IS NOT NULL) WHERE rn = 1)
+SELECT l.process_step_id, l.model_name, l.query_id_end, b.warehouse_name, b.warehouse_size, b.credits_used,
+       b.compilation_ms, b.execution_ms
+FROM ({LOG_DETAIL_SQL}) l LEFT JOIN best b ON b.query_id = l.query_id_end
+WHERE l.record_type = 'MODEL' AND l.execution_status_name = 'SUCCESS'
+"""
+
+MODEL_COST_ROLLUP_SQL = f"""
+WITH best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY start_time DESC NULLS LAST,
+                 credits_used DESC NULLS LAST) AS rn FROM account_history WHERE query_id IS NOT NULL) WHERE rn = 1)
+SELECT split_part(l.unique_id, '.', 2) AS project_name, l.model_name, count(*) AS matched_runs,
+       sum(b.credits_used) AS total_credits, sum(b.execution_ms) AS total_execution_ms,
+       sum(b.credits_used) / count(*) AS avg_credits
+FROM ({LOG_DETAIL_SQL}) l JOIN best b ON b.query_id = l.query_id_end
+WHERE l.record_type = 'MODEL' AND l.execution_status_name = 'SUCCESS' AND b.warehouse_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_SINGLE_STATUS_SQL = """CASE WHEN r.status = 'success' THEN 'SUCCESS' WHEN r.status = 'error' THEN 'FAILED'
+  WHEN r.status = 'skipped' THEN 'SKIPPED' ELSE upper(r.status) END"""
+
+SINGLE_RECORD_MODELS_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL}
+SELECT 'JOB_' || r.invocation_id AS process_step_id, r.model_name, {_SINGLE_STATUS_SQL} AS status,
+       r.started_at AS start_time, r.ended_at AS end_time,
+       date_diff('second', date_trunc('second', r.started_at), date_trunc('second', r.ended_at)) AS duration_seconds
+FROM res r JOIN jobs j USING (invocation_id)
+"""
+
+SINGLE_RECORD_FAILURES_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL}
+SELECT 'JOB_' || r.invocation_id AS process_step_id, r.model_name, {_CLEAN_SQL.format(m='r.message')} AS error,
+       round(r.execution_time::DECIMAL(38, 12), 2)::DOUBLE AS execution_time_seconds
+FROM res r JOIN jobs j USING (invocation_id) WHERE r.status = 'error'
+"""
+
+JOB_DURATIONS_SQL = f"""
+WITH {_DISTINCT_FACTS_SQL}, summary AS ({RUN_RESULT_SUMMARY_SQL.replace('WITH ' + _DISTINCT_FACTS_SQL, '')})
+SELECT 'JOB_' || j.invocation_id AS process_step_id, j.started_at AS execution_start_tmstp,
+       date_diff('second', date_trunc('second', j.started_at), date_trunc('second', j.ended_at))
+         AS total_duration_seconds,
+       s.total_models, s.successful_models AS successful, s.failed_models AS failed, s.skipped_models AS skipped
+FROM jobs j LEFT JOIN summary s USING (invocation_id)
+"""
+
+MODEL_LINEAGE_SQL = f"""
+SELECT process_step_id, model_name, source_type, source_name, node_id FROM ({DEPENDENCY_MAP_SQL})
+"""
+
+DEPENDENCY_TYPE_COUNTS_SQL = f"""
+SELECT process_step_id, source_type, count(*) AS dependency_count FROM ({DEPENDENCY_MAP_SQL}) GROUP BY 1, 2
+"""
+
+MODELS_USING_SEEDS_SQL = f"""
+SELECT process_step_id, model_name, source_name AS seed_name FROM ({DEPENDENCY_MAP_SQL}) WHERE source_type = 'seed'
+"""
+
+MODELS_USING_SNAPSHOTS_SQL = f"""
+SELECT process_step_id, model_name, source_name AS snapshot_name FROM ({DEPENDENCY_MAP_SQL})
+WHERE source_type = 'snapshot'
+"""
+
+DISTINCT_SOURCES_SQL = f"""
+SELECT DISTINCT m.process_step_id, m.source_type, m.source_name, m.node_id
+FROM ({DEPENDENCY_MAP_SQL}) m JOIN (SELECT DISTINCT 'JOB_' || invocation_id AS process_step_id FROM run_jobs) j
+  USING (process_step_id)
+"""
+
+SOURCE_DEPENDENTS_SQL = f"""
+SELECT m.process_step_id, m.model_name, m.source_type, m.source_name
+FROM ({DEPENDENCY_MAP_SQL}) m JOIN (SELECT DISTINCT 'JOB_' || invocation_id AS process_step_id FROM run_jobs) j
+  USING (process_step_id)
+WHERE m.source_name LIKE '%orders%'
+"""
+
+JOB_PROGRESS_SQL = f"""
+WITH log AS ({EXECUTION_LOG_SQL}),
+ev AS (
+  SELECT process_step_id, execution_start_tmstp AS event_time, model_name, 'start' AS event_type, 0 AS o,
+         NULL AS st FROM log WHERE record_type = 'MODEL'
+  UNION ALL
+  SELECT process_step_id, execution_end_tmstp, model_name, 'end', 1, execution_status_name FROM log
+  WHERE record_type = 'MODEL' AND execution_end_tmstp IS NOT NULL),
+w AS (SELECT *, row_number() OVER win AS event_seq,
+             count(*) FILTER (WHERE event_type = 'start') OVER run AS total_models,
+             count(*) FILTER (WHERE event_type = 'end' AND st = 'SUCCESS') OVER run AS completed,
+             count(*) FILTER (WHERE event_type = 'end' AND st = 'FAILED') OVER run AS failed,
+             count(*) FILTER (WHERE event_type = 'end') OVER run AS ends
+      FROM ev
+      WINDOW win AS (PARTITION BY process_step_id ORDER BY event_time, o, model_name),
+             run AS (PARTITION BY process_step_id ORDER BY event_time, o, model_name
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT process_step_id, event_seq, event_time, model_name, event_type, total_models, completed, failed,
+       total_models - ends AS running
+FROM w
+"""
+
+JOB_TIMELINE_SQL = f"""
+WITH log AS ({EXECUTION_LOG_SQL}),
+ev AS (
+  SELECT process_step_id, execution_start_tmstp AS event_time, 'JOB_START' AS step_type, NULL AS model_name,
+         'Job Started' AS title, 0 AS rk, 0 AS step_number FROM log WHERE record_type = 'JOB'
+  UNION ALL
+  SELECT process_step_id, execution_end_tmstp, 'JOB_COMPLETE', NULL, 'Job Completed', 2, 0 FROM log
+  WHERE record_type = 'JOB' AND execution_end_tmstp IS NOT NULL
+  UNION ALL
+  SELECT process_step_id, execution_start_tmstp, 'MODEL_START', model_name, 'Model Started: ' || model_name, 1, 1
+  FROM log WHERE record_type = 'MODEL'
+  UNION ALL
+  SELECT process_step_id, execution_end_tmstp,
+         CASE WHEN execution_status_name = 'SUCCESS' THEN 'MODEL_COMPLETE' ELSE 'MODEL_FAILED' END, model_name,
+         CASE WHEN execution_status_name = 'SUCCESS' THEN 'Model Completed: ' ELSE 'Model Failed: ' END || model_name,
+         1, 2
+  FROM log WHERE record_type = 'MODEL' AND execution_status_name IN ('SUCCESS', 'FAILED'))
+SELECT process_step_id,
+       row_number() OVER (PARTITION BY process_step_id ORDER BY event_time NULLS FIRST, rk, model_name NULLS FIRST,
+                          step_number) AS seq,
+       event_time, step_type, model_name, title
+FROM ev
+"""

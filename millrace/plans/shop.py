@@ -311,3 +311,41 @@ UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM shop_customers)
 UNION ALL SELECT 'fct_orders', (SELECT count(*) FROM ({CURRENT_ORDERS_SQL}))
 UNION ALL SELECT 'customer_metrics', (SELECT count(*) FROM ({CUSTOMER_METRICS_SQL}))
 """
+
+_WINNER_ORDER_SQL = ("_etl_loaded_at DESC NULLS LAST, order_status DESC NULLS LAST, order_date DESC NULLS LAST, "
+                     "customer_id DESC NULLS LAST")
+
+# Counts of an incremental orders load with the cutoff 2026-10-01: the target
+# holds rows loaded before it, the result equals a full refresh.
+ROW_COUNT_AUDIT_SQL = f"""
+WITH s AS (SELECT id AS order_id, user_id AS customer_id, order_date, status AS order_status, _etl_loaded_at
+           FROM shop_orders WHERE id IS NOT NULL),
+b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_WINNER_ORDER_SQL})
+        AS rn FROM s WHERE _etl_loaded_at < TIMESTAMP '2026-10-01 00:00:00') WHERE rn = 1),
+a AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_WINNER_ORDER_SQL})
+        AS rn FROM s) WHERE rn = 1)
+SELECT (SELECT count(*) FROM b) AS rows_before, (SELECT count(*) FROM a) AS rows_after,
+       (SELECT count(*) FROM a WHERE order_id NOT IN (SELECT order_id FROM b)) AS rows_inserted,
+       (SELECT count(*) FROM a JOIN b USING (order_id)
+        WHERE a.customer_id IS DISTINCT FROM b.customer_id OR a.order_date IS DISTINCT FROM b.order_date
+           OR a.order_status IS DISTINCT FROM b.order_status
+           OR a._etl_loaded_at IS DISTINCT FROM b._etl_loaded_at) AS rows_updated,
+       (SELECT count(*) FROM b WHERE order_id NOT IN (SELECT order_id FROM a)) AS rows_deleted
+"""
+
+# The tier history after applying the extract as of 2027-01-01.
+TIER_SNAPSHOT_SCD2_SQL = """
+WITH cur AS (
+  SELECT customer_id, tier AS cur FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, tier DESC NULLS LAST) AS rn
+    FROM customer_tiers WHERE extracted_at <= TIMESTAMP '2027-01-01 00:00:00') WHERE rn = 1),
+h AS (SELECT h.*, c.customer_id IS NOT NULL AS has_cur, c.cur FROM tier_history h LEFT JOIN cur c USING (customer_id))
+SELECT customer_id, tier, valid_from,
+       CASE WHEN valid_to IS NULL AND has_cur AND tier IS DISTINCT FROM cur THEN TIMESTAMP '2027-01-01 00:00:00'
+            ELSE valid_to END AS valid_to
+FROM h
+UNION ALL
+SELECT customer_id, cur, TIMESTAMP '2027-01-01 00:00:00', NULL FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM tier_history t WHERE t.customer_id = c.customer_id AND t.valid_to IS NULL
+                  AND t.tier IS NOT DISTINCT FROM c.cur)
+"""
