@@ -242,12 +242,13 @@ def execution_log_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustered_log_write(spark: SparkSession, root: str) -> DataFrame:
-    """Store the log partitioned by run date and sorted by job id; return it read back."""
-    log = runlog.flat_log(runlog.execution_log(run_facts(spark, root)))
-    run_day = log.where(F.col("record_type") == "JOB").select(
-        "process_step_id", F.to_date("execution_start_tmstp").alias("run_date"))
-    dated = log.join(run_day, "process_step_id", "left")
-    path = sinks.clustered_write(dated, work_dir(spark, "execution_log_clustered"), "run_date",
+    """Store the log partitioned by run date and sorted by job id; return it read back.
+
+    The run date of every record (its run's start date) is computed while the
+    log is built, so the layout needs no extra join.
+    """
+    log = runlog.execution_log(run_facts(spark, root)).select(*runlog.LOG_COLUMNS, "run_date")
+    path = sinks.clustered_write(log, work_dir(spark, "execution_log_clustered"), "run_date",
                                  ["process_step_id", "record_type", "model_name"])
     return spark.read.parquet(path).select(*runlog.LOG_COLUMNS)
 

@@ -189,28 +189,32 @@ def dependency_map(results: DataFrame) -> DataFrame:
 
 
 def _model_facts(facts: RunFacts) -> DataFrame:
-    """Started results joined to their run (end time and full-refresh flag)."""
+    """Started results joined to their run (start, end and full-refresh flag)."""
     runs = facts.jobs.select(
         "invocation_id",
+        F.col("started_at").alias("_run_started_at"),
         F.col("ended_at").alias("_run_ended_at"),
         F.col("full_refresh").alias("_full_refresh"),
     )
     return facts.results.where(F.col("started_at").isNotNull()).join(runs, "invocation_id", "left")
 
 
-def _with_metrics(model_facts: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Attach query metrics of ``query_id_end`` to successful results.
+def join_key_or_unique(key: Column, *unique: str) -> Column:
+    """``key`` where it can match, else a value that matches nothing.
 
-    Only successful results with a query id take part in the join, so the many
-    results without one never crowd into the NULL key's shuffle partition.
+    Rows that cannot match (a NULL key) would all hash to one shuffle
+    partition; giving each a distinct non-matching key (a NUL prefix no real
+    id carries, plus the row's own identity) spreads them evenly instead.
     """
-    wants = (F.col("status") == "success") & F.col("query_id_end").isNotNull()
+    return F.coalesce(key, F.concat(F.lit("\u0000"), *[F.coalesce(F.col(c), F.lit("")) for c in unique]))
+
+
+def _with_metrics(model_facts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Attach query metrics of ``query_id_end`` to successful results, in one left join."""
+    wants = F.when(F.col("status") == "success", F.col("query_id_end"))
     m = metrics.select(F.col("query_id").alias("_qid"), *[F.col(c).alias(f"_m_{c}") for c in COUNTERS])
-    matched = model_facts.where(wants).join(m, F.col("query_id_end") == F.col("_qid"), "left").drop("_qid")
-    rest = model_facts.where(~wants | wants.isNull())
-    for c in COUNTERS:
-        rest = rest.withColumn(f"_m_{c}", F.lit(None).cast("long"))
-    return matched.unionByName(rest)
+    keyed = model_facts.withColumn("_mkey", join_key_or_unique(wants, "invocation_id", "unique_id"))
+    return keyed.join(m, F.col("_mkey") == F.col("_qid"), "left").drop("_mkey", "_qid")
 
 
 def _model_state(model_facts: DataFrame) -> DataFrame:
@@ -348,11 +352,19 @@ def model_records(facts: RunFacts, metrics: DataFrame | None = None) -> DataFram
     return df.withColumns(nested)
 
 
-def job_records(facts: RunFacts, summary: DataFrame | None = None) -> DataFrame:
-    """Every JOB record in its current state, flat and nested columns."""
-    if summary is None:
-        summary = run_result_summary(facts.jobs, facts.results)
-    df = facts.jobs.join(summary, "invocation_id", "left")
+def job_records(facts: RunFacts, per_run: DataFrame | None = None) -> DataFrame:
+    """Every JOB record in its current state, flat and nested columns.
+
+    ``per_run`` is ``run_aggregates`` of the results, computed once by the caller
+    when it also needs the per-run sums.
+    """
+    if per_run is None:
+        per_run = run_aggregates(facts.results)
+    zero = F.lit(0).cast("long")
+    df = facts.jobs.join(per_run, "invocation_id", "left").withColumns(
+        {c: F.coalesce(F.col(c), zero) for c in MODEL_COUNTS})
+    df = df.withColumn(
+        "job_status", F.when(F.col("failed_models") > 0, F.lit("FAILED")).otherwise(F.lit("SUCCESS")))
     ended = F.col("ended_at").isNotNull()
     status = F.when(~ended, F.lit("RUNNING")).otherwise(F.col("job_status"))
     df = df.withColumn("execution_status_name", status)
@@ -419,7 +431,7 @@ def job_records(facts: RunFacts, summary: DataFrame | None = None) -> DataFrame:
 # Nested columns kept in the stored log beside the flat ones.
 NESTED_COLUMNS = [
     "source_obj", "source_data_cnt", "destination_obj", "process_config_obj", "error_message_obj",
-    "step_execution_obj", "insert_tmstp", "update_tmstp", "unique_id",
+    "step_execution_obj", "insert_tmstp", "update_tmstp", "unique_id", "run_date",
 ]
 
 
@@ -462,6 +474,21 @@ def _step_obj(is_job: bool) -> Column:
     )
 
 
+def run_aggregates(results: DataFrame) -> DataFrame:
+    """Per run, in one aggregate: result counts by outcome, the number of
+    dependency entries of started models and the rows of successful ones."""
+    started = F.col("started_at").isNotNull()
+    ok = started & (F.col("status") == "success")
+    return results.groupBy("invocation_id").agg(
+        F.count(F.lit(1)).alias("total_models"),
+        F.count_if(F.col("status") == "success").alias("successful_models"),
+        F.count_if(F.col("status") == "error").alias("failed_models"),
+        F.count_if(F.col("status") == "skipped").alias("skipped_models"),
+        F.sum(F.when(started, F.size("depends_on"))).cast("long").alias("_sources"),
+        F.sum(F.when(ok, F.col("row_count"))).alias("_rows"),
+    )
+
+
 def execution_log(facts: RunFacts, metrics: DataFrame | None = None) -> DataFrame:
     """The whole log for any number of runs: JOB and MODEL records, one per key.
 
@@ -470,10 +497,6 @@ def execution_log(facts: RunFacts, metrics: DataFrame | None = None) -> DataFram
     """
     models = model_records(facts, metrics)
     jobs = job_records(facts)
-    per_run_sources = models.groupBy("invocation_id").agg(
-        F.sum("source_data_cnt").alias("_sources"),
-        F.sum("row_count").alias("_rows"))
-    jobs = jobs.join(per_run_sources, "invocation_id", "left")
 
     def finish(df: DataFrame, is_job: bool) -> DataFrame:
         extra = {
@@ -481,6 +504,8 @@ def execution_log(facts: RunFacts, metrics: DataFrame | None = None) -> DataFram
             "step_execution_obj": _step_obj(is_job),
             "insert_tmstp": F.col("execution_start_tmstp"),
             "update_tmstp": F.coalesce(F.col("execution_end_tmstp"), F.col("execution_start_tmstp")),
+            "run_date": F.to_date(F.col("started_at") if is_job
+                                  else F.coalesce(F.col("_run_started_at"), F.col("started_at"))),
         }
         if is_job:
             extra["source_data_cnt"] = F.col("_sources")
