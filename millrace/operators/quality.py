@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import skew_aware_join
+
 
 def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Non-null key values seen in more than one row, with ``n_records``.
@@ -50,13 +52,10 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     """Child rows whose non-null ``column`` equals no ``field`` of ``parent``.
 
     The parent side is reduced to distinct keys first, so repeated parent ids
-    change nothing; the anti join lets adaptive execution split a hot child key.
+    change nothing; the anti join is salted for hot child keys.
     """
     parent_keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_parent_key")).distinct()
-    return (
-        child.where(F.col(column).isNotNull())
-        .join(parent_keys, F.col(column) == F.col("_parent_key"), "left_anti")
-    )
+    return skew_aware_join(child.where(F.col(column).isNotNull()), parent_keys, column, "_parent_key", "left_anti")
 
 
 def check_negative_total(df: DataFrame, group: str, amount: str, total_name: str = "total_amount") -> DataFrame:

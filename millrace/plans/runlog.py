@@ -34,6 +34,7 @@ from millrace.functions.columns import (
     whole_seconds_between,
 )
 from millrace.operators.keyed import latest_per_key
+from millrace.operators.skew import skew_aware_join
 
 # Label of the load type on JOB records.
 JOB_EXECUTION_TYPE = "DBT_JOB_RUN"
@@ -191,12 +192,13 @@ def dependency_map(results: DataFrame) -> DataFrame:
 def _model_facts(facts: RunFacts) -> DataFrame:
     """Started results joined to their run (start, end and full-refresh flag)."""
     runs = facts.jobs.select(
-        "invocation_id",
+        F.col("invocation_id").alias("_rid"),
         F.col("started_at").alias("_run_started_at"),
         F.col("ended_at").alias("_run_ended_at"),
         F.col("full_refresh").alias("_full_refresh"),
     )
-    return facts.results.where(F.col("started_at").isNotNull()).join(runs, "invocation_id", "left")
+    started = facts.results.where(F.col("started_at").isNotNull())
+    return skew_aware_join(started, runs, "invocation_id", "_rid", "left").drop("_rid")
 
 
 def join_key_or_unique(key: Column, *unique: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import cents_to_dollars
 from millrace.operators.keyed import latest_per_key
+from millrace.operators.skew import skew_aware_join
 
 ACCEPTED_ORDER_STATUSES = ["placed", "shipped", "completed", "return_pending", "returned"]
 
@@ -137,19 +138,22 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, status_codes: DataF
     """Orders with customer name, status display name and every historical tier.
 
     The tier join ignores validity, so an order repeats once per tier version
-    of its customer; unmatched orders keep one row with NULLs.
+    of its customer (and once per repeated customer row); unmatched orders keep
+    one row with NULLs.  Names and tiers are first combined per customer (a
+    full outer join of two per-customer tables), so the orders meet them in a
+    single join on customer_id, which is salted for hot customers.
     """
     names = customers.where(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").alias("_cid"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"))
-    codes = status_codes.select(F.col("status_code").alias("_code"), "status_display_name")
     tiers = tier_history.where(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").alias("_tid"), F.col("tier").alias("historical_tier"))
+    per_customer = names.join(tiers, F.col("_cid") == F.col("_tid"), "full_outer").select(
+        F.coalesce(F.col("_cid"), F.col("_tid")).alias("_ckey"), "customer_name", "historical_tier")
+    codes = status_codes.select(F.col("status_code").alias("_code"), "status_display_name")
+    with_codes = orders.join(codes, F.col("order_status") == F.col("_code"), "left").drop("_code")
     return (
-        orders
-        .join(codes, F.col("order_status") == F.col("_code"), "left")
-        .join(names, F.col("customer_id") == F.col("_cid"), "left")
-        .join(tiers, F.col("customer_id") == F.col("_tid"), "left")
+        skew_aware_join(with_codes, per_customer, "customer_id", "_ckey", "left")
         .select("order_id", "customer_id", "order_date", "order_status", "customer_name",
                 "status_display_name", "historical_tier")
     )
@@ -158,19 +162,17 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, status_codes: DataF
 def orders_tier_as_of(orders_current: DataFrame, tier_history: DataFrame) -> DataFrame:
     """Each current order with the tier valid at midnight of its order date.
 
-    An equi-join on customer_id with the validity interval as a join filter;
-    when several versions match, the latest ``valid_from`` wins.
+    An equi-join on customer_id (salted for hot customers) with the validity
+    interval as a join filter; when several versions match, the latest
+    ``valid_from`` wins.
     """
     midnight = F.col("order_date").cast("timestamp_ntz")
     tiers = tier_history.select(
         F.col("customer_id").alias("_tid"), F.col("tier").alias("_tier"),
         F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-    matched = orders_current.join(
-        tiers,
-        (F.col("customer_id") == F.col("_tid"))
-        & (F.col("_from") <= midnight)
-        & (F.col("_to").isNull() | (F.col("_to") > midnight)),
-        "left",
+    matched = skew_aware_join(
+        orders_current, tiers, "customer_id", "_tid", "left",
+        extra=(F.col("_from") <= midnight) & (F.col("_to").isNull() | (F.col("_to") > midnight)),
     )
     return matched.groupBy("order_id", "customer_id", "order_date").agg(
         F.max_by("_tier", F.struct("_from", "_tier")).alias("tier"))

@@ -281,3 +281,14 @@ def test_row_count_audit_counts(spark):
     after = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], schema)
     r = quality.row_count_audit(before, after, ["order_id"]).first()
     assert (r.rows_before, r.rows_after, r.rows_inserted, r.rows_updated, r.rows_deleted) == (3, 3, 1, 1, 1)
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from millrace.operators.skew import skew_aware_join
+
+    big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)] + [(None, -1)], "k long, v long")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (7, "d"), (None, "e")], "sk long, w string")
+    for how in ["left", "inner", "left_semi", "left_anti"]:
+        want = sorted(map(tuple, big.join(small, big.k == small.sk, how).collect()), key=repr)
+        got = sorted(map(tuple, skew_aware_join(big, small, "k", "sk", how, rows_per_task=10).collect()), key=repr)
+        assert got == want, how
