@@ -38,18 +38,20 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
 
 def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
                     extra: Column | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, salt_by: list[str] | None = None) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key] [& extra], how)`` with hot keys salted.
 
     ``how`` is one of inner, left, left_semi, left_anti (the big side is kept
     whole).  Column names of the two sides must not clash; ``extra`` may refer
-    to columns of both.
+    to columns of both.  ``salt_by`` names the big-side columns hashed for
+    the salt (all of them by default); naming only columns the caller reads
+    anyway keeps the scan narrow.
     """
     hot = F.broadcast(hot_keys(big, big_key, rows_per_task, max_hot_keys))
     tagged = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
     salted_big = tagged.withColumn(
         "_salt",
-        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*big.columns), F.col("_salts")))
+        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*(salt_by or big.columns)), F.col("_salts")))
         .otherwise(F.lit(0).cast("long")),
     ).drop("_hot_key", "_salts")
     small_tagged = small.join(hot, F.col(small_key) == F.col("_hot_key"), "left")

@@ -34,7 +34,6 @@ from millrace.functions.columns import (
     whole_seconds_between,
 )
 from millrace.operators.keyed import latest_per_key
-from millrace.operators.skew import skew_aware_join
 
 # Label of the load type on JOB records.
 JOB_EXECUTION_TYPE = "DBT_JOB_RUN"
@@ -190,7 +189,12 @@ def dependency_map(results: DataFrame) -> DataFrame:
 
 
 def _model_facts(facts: RunFacts) -> DataFrame:
-    """Started results joined to their run (start, end and full-refresh flag)."""
+    """Started results joined to their run (start, end and full-refresh flag).
+
+    A run holds at most one result per node of its project, so no run key can
+    grow with the data: the join needs no salting, and adaptive execution
+    broadcasts the run side when it measures small.
+    """
     runs = facts.jobs.select(
         F.col("invocation_id").alias("_rid"),
         F.col("started_at").alias("_run_started_at"),
@@ -198,7 +202,7 @@ def _model_facts(facts: RunFacts) -> DataFrame:
         F.col("full_refresh").alias("_full_refresh"),
     )
     started = facts.results.where(F.col("started_at").isNotNull())
-    return skew_aware_join(started, runs, "invocation_id", "_rid", "left").drop("_rid")
+    return started.join(runs, F.col("invocation_id") == F.col("_rid"), "left").drop("_rid")
 
 
 def join_key_or_unique(key: Column, *unique: str) -> Column:

@@ -151,9 +151,10 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, status_codes: DataF
     per_customer = names.join(tiers, F.col("_cid") == F.col("_tid"), "full_outer").select(
         F.coalesce(F.col("_cid"), F.col("_tid")).alias("_ckey"), "customer_name", "historical_tier")
     codes = status_codes.select(F.col("status_code").alias("_code"), "status_display_name")
-    with_codes = orders.join(codes, F.col("order_status") == F.col("_code"), "left").drop("_code")
     return (
-        skew_aware_join(with_codes, per_customer, "customer_id", "_ckey", "left")
+        skew_aware_join(orders, per_customer, "customer_id", "_ckey", "left",
+                        salt_by=["order_id", "order_date", "order_status"])
+        .join(codes, F.col("order_status") == F.col("_code"), "left")
         .select("order_id", "customer_id", "order_date", "order_status", "customer_name",
                 "status_display_name", "historical_tier")
     )
