@@ -464,8 +464,17 @@ def interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_runtime_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return run_analytics.model_runtime_forecast(run_facts(spark, root).results)
+    return run_analytics.model_runtime_forecast(run_facts(spark, root))
 
 
 def run_failure_risk(spark: SparkSession, root: str) -> DataFrame:
     return run_analytics.run_failure_risk(run_facts(spark, root))
+
+
+def warehouse_daily_credits(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return monitoring.warehouse_daily_credits(t.warehouse_metering, t.account_history, run_facts(spark, root).results)
+
+
+def storage_growth(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.storage_growth(Tables(spark, root).storage_daily)

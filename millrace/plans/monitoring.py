@@ -101,3 +101,95 @@ ORDER BY start_time DESC NULLS LAST, query_id ASC NULLS LAST, end_time DESC NULL
 STORAGE_USAGE_SQL = "SELECT * FROM storage_daily"
 
 CREDIT_USAGE_SQL = "SELECT * FROM warehouse_metering"
+
+
+def warehouse_daily_credits(metering: DataFrame, account_history: DataFrame, results: DataFrame) -> DataFrame:
+    """Per warehouse and day: metered credits (exact decimals, with the compute
+    and cloud-services parts and the number of active hours) beside the
+    credits of the final queries of successful model runs on that warehouse,
+    and the share of metered credits those queries used.
+
+    A model query is counted once, with its latest account-history row; both
+    sides are aggregated to one row per (warehouse, day) before the full
+    outer join, so days with metering and no model query (or the reverse)
+    keep their row.
+    """
+    metered = metering.dropDuplicates(["start_time", "warehouse_name"]).groupBy(
+        "warehouse_name", F.to_date("start_time").alias("usage_date")).agg(
+        F.sum("credits_used").alias("metered_credits"),
+        F.sum("credits_used_compute").alias("compute_credits"),
+        F.sum("credits_used_cloud_services").alias("cloud_services_credits"),
+        F.count(F.lit(1)).alias("active_hours"),
+    )
+    model_queries = results.where((F.col("status") == "success") & F.col("query_id_end").isNotNull()).select(
+        F.col("query_id_end").alias("query_id")).distinct()
+    best = latest_per_key(
+        account_history.where(F.col("query_id").isNotNull()).select(
+            "query_id", "start_time", "credits_used", "warehouse_name"),
+        ["query_id"], ["start_time", "credits_used"])
+    used = best.join(model_queries, "query_id", "left_semi").groupBy(
+        "warehouse_name", F.to_date("start_time").alias("usage_date")).agg(
+        F.sum("credits_used").alias("model_query_credits"),
+        F.count(F.lit(1)).alias("model_queries"),
+    )
+    joined = metered.join(used, ["warehouse_name", "usage_date"], "full_outer")
+    return joined.select(
+        "warehouse_name", "usage_date", "metered_credits", "compute_credits", "cloud_services_credits",
+        F.coalesce(F.col("active_hours"), F.lit(0).cast("long")).alias("active_hours"),
+        F.coalesce(F.col("model_queries"), F.lit(0).cast("long")).alias("model_queries"),
+        F.coalesce(F.col("model_query_credits"), F.lit(0.0)).alias("model_query_credits"),
+        F.when(F.col("metered_credits") > 0,
+               F.coalesce(F.col("model_query_credits"), F.lit(0.0)) / F.col("metered_credits").cast("double"))
+        .alias("model_share"),
+    )
+
+
+def storage_growth(storage: DataFrame) -> DataFrame:
+    """Per database and day: bytes, the previous recorded day and the change since it.
+
+    Missing days stay visible as ``days_since_previous`` above 1.  The window
+    is per database, which holds one row per day, so its size is bounded by
+    the history's length, not by data volume.
+    """
+    from pyspark.sql import Window
+
+    days = storage.dropDuplicates(["database_name", "usage_date"])
+    w = Window.partitionBy("database_name").orderBy("usage_date")
+    prev_date = F.lag("usage_date").over(w)
+    prev_bytes = F.lag("average_database_bytes").over(w)
+    return days.select(
+        "database_name", "usage_date", "average_database_bytes",
+        prev_date.alias("previous_usage_date"),
+        (F.col("average_database_bytes") - prev_bytes).alias("bytes_change"),
+        F.datediff("usage_date", prev_date).alias("days_since_previous"),
+    )
+
+
+WAREHOUSE_DAILY_CREDITS_SQL = """
+WITH m AS (
+  SELECT warehouse_name, CAST(start_time AS DATE) AS usage_date, sum(credits_used) AS metered_credits,
+         sum(credits_used_compute) AS compute_credits, sum(credits_used_cloud_services) AS cloud_services_credits,
+         count(*) AS active_hours
+  FROM (SELECT DISTINCT ON (start_time, warehouse_name) * FROM warehouse_metering) GROUP BY 1, 2),
+q AS (SELECT DISTINCT query_id_end AS query_id FROM run_models WHERE status = 'success' AND query_id_end IS NOT NULL),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY start_time DESC NULLS LAST,
+        credits_used DESC NULLS LAST) AS rn FROM account_history WHERE query_id IS NOT NULL) WHERE rn = 1),
+u AS (SELECT warehouse_name, CAST(start_time AS DATE) AS usage_date, sum(credits_used) AS model_query_credits,
+             count(*) AS model_queries
+      FROM b WHERE query_id IN (SELECT query_id FROM q) GROUP BY 1, 2)
+SELECT coalesce(m.warehouse_name, u.warehouse_name) AS warehouse_name, coalesce(m.usage_date, u.usage_date) AS usage_date,
+       m.metered_credits, m.compute_credits, m.cloud_services_credits, coalesce(m.active_hours, 0) AS active_hours,
+       coalesce(u.model_queries, 0) AS model_queries, coalesce(u.model_query_credits, 0.0) AS model_query_credits,
+       CASE WHEN m.metered_credits > 0 THEN coalesce(u.model_query_credits, 0.0) / m.metered_credits::DOUBLE END
+         AS model_share
+FROM m FULL OUTER JOIN u ON m.warehouse_name = u.warehouse_name AND m.usage_date = u.usage_date
+"""
+
+STORAGE_GROWTH_SQL = """
+WITH d AS (SELECT DISTINCT ON (database_name, usage_date) * FROM storage_daily)
+SELECT database_name, usage_date, average_database_bytes,
+       lag(usage_date) OVER w AS previous_usage_date,
+       average_database_bytes - lag(average_database_bytes) OVER w AS bytes_change,
+       date_diff('day', lag(usage_date) OVER w, usage_date)::INTEGER AS days_since_previous
+FROM d WINDOW w AS (PARTITION BY database_name ORDER BY usage_date)
+"""

@@ -68,96 +68,100 @@ def interrupted_runs(facts: RunFacts) -> DataFrame:
     )
 
 
-def model_runtime_forecast(results: DataFrame, half_life_days: float = 14.0) -> DataFrame:
-    """Forecast each model's next execution time from its successful runs.
-
-    Two estimates per (project, model), both from mergeable sums:
-
-    * ``decayed_mean_seconds``: a mean whose weights halve every
-      ``half_life_days`` before the model's latest run, so recent runs count most;
-    * ``trend_seconds``: a least-squares line of runtime over start time,
-      evaluated one typical gap after the latest run.
-
-    ``forecast_seconds`` is the trend when at least three runs give it support
-    and it stays within the observed range, else the decayed mean.  ``p90_seconds``
-    is an upper planning bound.  Weights are computed relative to the model's
-    latest start, which takes one aggregate and a one-row-per-model join.
+def model_runtime_forecast(facts: RunFacts, before: object | None = None, prior_runs: float = 20.0) -> DataFrame:
+    """Forecast each model's next execution time on each warehouse setup it has run on.
+
+    Runtimes depend on the model and on the run's setup (warehouse and thread
+    count), so the forecast factors them:
+
+    * ``setup_median_seconds``: the median runtime of all successful models on
+      one (warehouse, threads) setup;
+    * a model's *relative size*: the median of its runtimes divided by their
+      setups' medians (robust to the heavy right tail of runtimes), shrunk
+      toward 1 with ``prior_runs`` pseudo-runs so a model with few runs is
+      forecast like a typical model on the setup;
+    * ``forecast_seconds`` = relative size x setup median, and ``p90_seconds``
+      the same with the model's 90th-percentile relative size, an upper
+      planning bound.
+
+    One row per (project, model, warehouse, threads) the model has run on,
+    with the number of runs there.  All statistics are mergeable sketches
+    (``percentile_approx``) over grouped data, joined one row per group.
+    ``before`` restricts the history to results started before that time.
     """
-    ok = results.where((F.col("status") == "success") & F.col("execution_time").isNotNull()
-                       & F.col("started_at").isNotNull()).select(
-        project_of("unique_id").alias("project_name"), "model_name", "started_at", "execution_time",
-        (F.unix_micros(F.col("started_at").cast("timestamp")) / F.lit(86_400_000_000.0)).alias("_day"))
+    ok = facts.results.where((F.col("status") == "success") & F.col("execution_time").isNotNull()
+                             & F.col("started_at").isNotNull())
+    if before is not None:
+        ok = ok.where(F.col("started_at") < F.lit(before).cast("timestamp_ntz"))
+    setup = facts.jobs.select(F.col("invocation_id").alias("_rid"), "warehouse", "threads")
+    runs = ok.join(setup, F.col("invocation_id") == F.col("_rid")).select(
+        project_of("unique_id").alias("project_name"), "model_name", "warehouse", "threads",
+        "started_at", "execution_time")
+    setups = runs.groupBy("warehouse", "threads").agg(
+        F.percentile_approx("execution_time", [0.5, 0.9], 10000).alias("_q")).select(
+        "warehouse", "threads", F.col("_q")[0].alias("setup_median_seconds"),
+        (F.col("_q")[1] / F.greatest(F.col("_q")[0], F.lit(1e-9))).alias("_setup_p90_ratio"))
+    relative = runs.join(setups, ["warehouse", "threads"]).withColumn(
+        "_rel", F.col("execution_time") / F.greatest(F.col("setup_median_seconds"), F.lit(1e-9)))
     keys = ["project_name", "model_name"]
-    latest = ok.groupBy(*keys).agg(F.max("_day").alias("_last_day"), F.min("_day").alias("_first_day"))
-    weighted = ok.join(latest, keys).withColumn(
-        "_w", F.pow(F.lit(0.5), (F.col("_last_day") - F.col("_day")) / F.lit(half_life_days)))
-    x = F.col("_day") - F.col("_first_day")
-    y = F.col("execution_time")
-    agg = weighted.groupBy(*keys).agg(
+    size = relative.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("runs"),
         F.max("started_at").alias("last_started"),
-        (F.sum(F.col("_w") * y) / F.sum("_w")).alias("decayed_mean_seconds"),
-        F.avg(y).alias("mean_seconds"),
-        F.min(y).alias("_min"), F.max(y).alias("_max"),
-        F.sum(x).alias("_sx"), F.sum(y).alias("_sy"), F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
-        F.first("_last_day").alias("_last_day"), F.first("_first_day").alias("_first_day"),
-        F.percentile_approx(y, 0.9, 1000).alias("p90_seconds"),
+        F.percentile_approx("_rel", 0.5, 10000).alias("_rel50"),
+        F.percentile_approx("_rel", 0.9, 10000).alias("_rel90"),
     )
+    seen = relative.groupBy(*keys, "warehouse", "threads").agg(F.count(F.lit(1)).alias("runs_on_setup"))
     n = F.col("runs").cast("double")
-    denom = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom > 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom)
-    intercept = (F.col("_sy") - slope * F.col("_sx")) / n
-    span = F.col("_last_day") - F.col("_first_day")
-    gap = F.when(F.col("runs") > 1, span / (n - 1)).otherwise(F.lit(0.0))
-    trend = intercept + slope * (span + gap)
-    usable = (F.col("runs") >= 3) & trend.isNotNull() & (trend >= F.col("_min")) & (trend <= F.col("_max"))
-    return agg.select(
-        *keys, "runs", "last_started", "mean_seconds", "decayed_mean_seconds",
-        (slope).alias("trend_seconds_per_day"),
-        F.when(usable, trend).otherwise(F.col("decayed_mean_seconds")).alias("forecast_seconds"),
-        "p90_seconds",
+    k = F.lit(prior_runs)
+    shrunk = (n * F.col("_rel50") + k) / (n + k)
+    shrunk90 = (n * F.col("_rel90") + k * F.col("_setup_p90_ratio")) / (n + k)
+    return seen.join(size, keys).join(setups, ["warehouse", "threads"]).select(
+        *keys, "warehouse", "threads", "runs", "runs_on_setup", "last_started", "setup_median_seconds",
+        shrunk.alias("relative_size"),
+        (shrunk * F.col("setup_median_seconds")).alias("forecast_seconds"),
+        (shrunk90 * F.col("setup_median_seconds")).alias("p90_seconds"),
     )
 
 
-def run_failure_risk(facts: RunFacts, prior_strength: float = 5.0, half_life_days: float = 30.0,
-                     before: object | None = None) -> DataFrame:
+def run_failure_risk(facts: RunFacts, prior_strength: float = 400.0, before: object | None = None) -> DataFrame:
     """Score each model's risk of erroring in its next run.
 
-    The score is an empirical-Bayes error rate: each model's time-decayed
-    error count and run count are shrunk toward its project's error rate with
-    ``prior_strength`` pseudo-runs, so a model with few runs is not scored 0 or
-    1 on luck.  ``last_status`` shows the latest outcome.
-    ``before`` restricts training to results started before that time (for
-    back-testing on later runs).
+    Error rates differ by kind of model (seeds hardly fail; models with more
+    dependencies fail more often), so each model's own record is shrunk toward
+    the rate of its *segment*: its materialization and its number of
+    dependencies, as of its latest result.  ``risk_score`` is
+    ``(errors + k * segment_rate) / (runs + k)`` with ``k = prior_strength``
+    pseudo-runs, so a model with few runs is not scored 0 or 1 on luck.
+    Segment rates are Laplace-smoothed.  Errors are rare (a few percent of
+    results), so a model's own record needs hundreds of runs to outweigh its
+    segment; the default strength was chosen by back-testing on later runs.
+    ``before`` restricts training to results started before that time, for
+    back-testing on later runs.
     """
     res = facts.results.where(F.col("started_at").isNotNull() & F.col("status").isin("success", "error"))
     if before is not None:
         res = res.where(F.col("started_at") < F.lit(before).cast("timestamp_ntz"))
     res = res.select(
-        project_of("unique_id").alias("project_name"), "model_name", "invocation_id", "started_at",
-        (F.col("status") == "error").cast("double").alias("_err"),
-        (F.unix_micros(F.col("started_at").cast("timestamp")) / F.lit(86_400_000_000.0)).alias("_day"))
+        project_of("unique_id").alias("project_name"), "model_name", "invocation_id", "started_at", "status",
+        F.coalesce(F.col("materialization"), F.lit("view")).alias("_mat"),
+        F.least(F.size("depends_on"), F.lit(5)).alias("_deps"),
+        (F.col("status") == "error").cast("long").alias("_err"))
     keys = ["project_name", "model_name"]
-    last_day = res.groupBy("project_name").agg(F.max("_day").alias("_now"))
-    weighted = res.join(last_day, "project_name").withColumn(
-        "_w", F.pow(F.lit(0.5), (F.col("_now") - F.col("_day")) / F.lit(half_life_days)))
-    per_model = weighted.groupBy(*keys).agg(
+    latest = F.struct("started_at", "invocation_id")
+    per_model = res.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("runs"),
-        F.sum("_err").cast("long").alias("errors"),
-        F.sum(F.col("_w") * F.col("_err")).alias("_we"),
-        F.sum("_w").alias("_wn"),
-        F.max_by(F.col("_err"), F.struct("started_at", "invocation_id")).alias("_last_err"),
+        F.sum("_err").alias("errors"),
+        F.max_by("status", latest).alias("last_status"),
+        F.max_by("_mat", latest).alias("materialization"),
+        F.max_by("_deps", latest).alias("dependency_count"),
     )
-    project_rate = res.groupBy("project_name").agg(
-        ((F.sum("_err") + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(2.0))).alias("_prior"))
-    scored = per_model.join(project_rate, "project_name").select(
-        *keys, "runs", "errors",
-        ((F.col("_we") + F.lit(prior_strength) * F.col("_prior")) / (F.col("_wn") + F.lit(prior_strength)))
-        .alias("risk_score"),
-        F.col("_prior").alias("project_error_rate"),
-        F.when(F.col("_last_err") == 1.0, F.lit("error")).otherwise(F.lit("success")).alias("last_status"),
+    segments = res.groupBy(F.col("_mat").alias("materialization"), F.col("_deps").alias("dependency_count")).agg(
+        ((F.sum("_err") + F.lit(0.5)) / (F.count(F.lit(1)) + F.lit(1.0))).alias("segment_error_rate"))
+    k = F.lit(prior_strength)
+    return per_model.join(segments, ["materialization", "dependency_count"], "left").select(
+        *keys, "runs", "errors", "last_status", "materialization", "dependency_count", "segment_error_rate",
+        ((F.col("errors") + k * F.col("segment_error_rate")) / (F.col("runs") + k)).alias("risk_score"),
     )
-    return scored
 
 
 # DuckDB statement that states the same result over the raw run facts.

@@ -67,6 +67,8 @@ CASES = [
     (jobs.recent_queries, monitoring.RECENT_QUERIES_SQL),
     (jobs.storage_usage, monitoring.STORAGE_USAGE_SQL),
     (jobs.credit_usage, monitoring.CREDIT_USAGE_SQL),
+    (jobs.warehouse_daily_credits, monitoring.WAREHOUSE_DAILY_CREDITS_SQL),
+    (jobs.storage_growth, monitoring.STORAGE_GROWTH_SQL),
 ]
 
 

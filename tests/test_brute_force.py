@@ -169,3 +169,47 @@ def test_csv_ingest_round_trip_and_failfast(spark):
     with pytest.raises(Exception):
         ingest_csv(spark, bad, schemas.SHOP_ORDERS_CSV, f"{base}/raw", load, load_id="bad").collect()
     assert not os.path.exists(f"{base}/raw/load=bad/_SUCCESS")
+
+
+def _split(spark, root, cut):
+    from millrace.functions.columns import project_of
+
+    facts = jobs.run_facts(spark, root)
+    res = facts.results.withColumn("project_name", project_of("unique_id"))
+    early = F.col("started_at") < F.lit(cut).cast("timestamp_ntz")
+    return facts, res.where(early), res.where(~early & F.col("started_at").isNotNull())
+
+
+def test_runtime_forecast_beats_project_mean_on_later_runs(spark):
+    from millrace.plans import run_analytics
+
+    cut = dt.datetime(2026, 11, 15)
+    facts, train, test = _split(spark, data_dir("sf0.01"), cut)
+    forecast = run_analytics.model_runtime_forecast(facts, before=cut)
+    setup = facts.jobs.select("invocation_id", "warehouse", "threads")
+    later = test.where((F.col("status") == "success") & F.col("execution_time").isNotNull()).join(setup, "invocation_id")
+    baseline = train.where(F.col("status") == "success").groupBy("project_name").agg(F.avg("execution_time").alias("m"))
+    scored = later.join(forecast, ["project_name", "model_name", "warehouse", "threads"]).join(baseline, "project_name")
+    r = scored.agg(F.avg(F.abs(F.col("execution_time") - F.col("forecast_seconds"))).alias("mae"),
+                   F.avg(F.abs(F.col("execution_time") - F.col("m"))).alias("base"), F.count(F.lit(1)).alias("n")).first()
+    assert r.n > 100 and r.mae < r.base
+
+
+def test_failure_risk_is_calibrated_on_later_runs(spark):
+    from millrace.plans import run_analytics
+
+    cut = dt.datetime(2026, 11, 15)
+    facts, train, test = _split(spark, data_dir("sf0.01"), cut)
+    risk = run_analytics.run_failure_risk(facts, before=cut)
+    y = (F.col("status") == "error").cast("double")
+    later = test.where(F.col("status").isin("success", "error")).withColumn("y", y)
+    base = train.where(F.col("status").isin("success", "error")).groupBy("project_name").agg(F.avg(y).alias("p0"))
+    scored = later.join(risk, ["project_name", "model_name"], "left").join(base, "project_name", "left")
+    r = scored.agg(F.avg(F.pow(F.col("y") - F.coalesce("risk_score", "p0"), 2)).alias("brier"),
+                   F.avg(F.pow(F.col("y") - F.col("p0"), 2)).alias("base"), F.avg("y").alias("rate"),
+                   F.avg(F.coalesce("risk_score", "p0")).alias("mean_score")).first()
+    assert r.brier <= r.base * 1.02
+    assert abs(r.mean_score - r.rate) < 0.03
+    seeds = risk.where(F.col("materialization") == "seed").agg(F.max("risk_score")).first()[0]
+    others = risk.where(F.col("materialization") != "seed").agg(F.avg("risk_score")).first()[0]
+    assert seeds is None or seeds < others
