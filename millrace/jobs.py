@@ -244,10 +244,14 @@ def execution_log_build(spark: SparkSession, root: str) -> DataFrame:
 def clustered_log_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the log partitioned by run date and sorted by job id; return it read back.
 
-    The run date of every record (its run's start date) is computed while the
-    log is built, so the layout needs no extra join.
+    The log is built and stored once, then laid out from the stored rows:
+    range partitioning samples its input, and sampling stored Parquet is far
+    cheaper than recomputing the log's joins.  The run date of every record
+    (its run's start date) is computed while the log is built, so the layout
+    needs no extra join.
     """
-    log = runlog.execution_log(run_facts(spark, root)).select(*runlog.LOG_COLUMNS, "run_date")
+    flat = runlog.execution_log(run_facts(spark, root)).select(*runlog.LOG_COLUMNS, "run_date")
+    log = sinks.materialize_table(flat, work_dir(spark, "execution_log_flat"))
     path = sinks.clustered_write(log, work_dir(spark, "execution_log_clustered"), "run_date",
                                  ["process_step_id", "record_type", "model_name"])
     return spark.read.parquet(path).select(*runlog.LOG_COLUMNS)

@@ -51,8 +51,10 @@ class LogUpdater:
         spark = batch.sparkSession
         jobs_path = f"{self.store}/jobs/batch={batch_id}"
         models_path = f"{self.store}/models/batch={batch_id}"
+        batch.persist()
         batch.where(F.col("job").isNotNull()).select("job.*").write.mode("overwrite").parquet(jobs_path)
         batch.where(F.col("model").isNotNull()).select("model.*").write.mode("overwrite").parquet(models_path)
+        batch.unpersist()
         touched = (
             spark.read.schema(schemas.RUN_JOBS).parquet(jobs_path).select("invocation_id")
             .unionByName(spark.read.schema(schemas.RUN_MODELS).parquet(models_path).select("invocation_id"))
