@@ -131,3 +131,16 @@ def source_key_number(source_key: str | Column) -> Column:
 def project_of(unique_id: str | Column) -> Column:
     col = F.col(unique_id) if isinstance(unique_id, str) else unique_id
     return F.split_part(col, F.lit("."), F.lit(2))
+
+
+def timeline_append(timeline: str | Column, fallback_start: Column, event: Column) -> Column:
+    """Append ``event`` to a timeline, numbering it one past the current size.
+
+    A NULL or empty timeline is first replaced by ``[fallback_start]`` (a
+    synthetic start event), so the appended event is always at least step 2.
+    ``event`` must have the timeline's element type; its ``step_number`` is
+    overwritten.
+    """
+    col = F.col(timeline) if isinstance(timeline, str) else timeline
+    base = F.when(F.coalesce(F.array_size(col), F.lit(0)) > 0, col).otherwise(F.array(fallback_start))
+    return F.array_append(base, event.withField("step_number", (F.array_size(base) + 1).cast("int")))

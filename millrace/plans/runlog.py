@@ -31,6 +31,7 @@ from millrace.functions.columns import (
     execution_type,
     result_status,
     round_half_up,
+    timeline_append,
     whole_seconds_between,
 )
 from millrace.operators.keyed import latest_per_key
@@ -315,10 +316,11 @@ def _model_events(df: DataFrame) -> Column:
         F.lit(None).cast("string").alias("query_id"),
         F.lit(None).cast(schemas.QUERY_RESULT).alias("query_result"),
     )
+    opened = F.array(start)
     return (
-        F.when(st == "SUCCESS", F.array(start, complete))
-        .when(st == "FAILED", F.array(start, failed))
-        .otherwise(F.array(start))
+        F.when(st == "SUCCESS", timeline_append(opened, start, complete))
+        .when(st == "FAILED", timeline_append(opened, start, failed))
+        .otherwise(opened)
     )
 
 
@@ -415,7 +417,8 @@ def job_records(facts: RunFacts, per_run: DataFrame | None = None) -> DataFrame:
         "error_message": F.lit(None).cast("string"),
         "deleted_ind": F.lit("N"),
         "current_step": F.when(ended, F.lit("JOB_COMPLETED")).otherwise(F.lit("JOB_STARTED")),
-        "timeline": F.when(ended, F.array(start_event, end_event)).otherwise(F.array(start_event)),
+        "timeline": F.when(ended, timeline_append(F.array(start_event), start_event, end_event))
+        .otherwise(F.array(start_event)),
         "error_message_obj": F.when(st == "FAILED", F.struct(
             F.lit(None).cast("string").alias("error_type"),
             F.lit(None).cast("string").alias("error_message"),

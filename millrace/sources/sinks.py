@@ -24,6 +24,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def materialize_ephemeral(df: DataFrame, step) -> DataFrame:
+    """An intermediate model inlined into its consumer: the step's plan is
+    folded into the caller's plan and nothing is stored or registered."""
+    return df.transform(step)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,6 +87,21 @@ def materialize_table(df: DataFrame, table_path: str, partition_by: list[str] |
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_table_counted(df: DataFrame, table_path: str,
+                              partition_by: list[str] | None = None) -> tuple[DataFrame, int]:
+    """Rebuild a table like ``materialize_table`` and return its row count too.
+
+    The count is gathered by an ``Observation`` while the rows are written, so
+    recording how many rows a model produced costs no second scan.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observation = Observation("destination_rows")
+    path = write_version(df.observe(observation, F.count(F.lit(1)).alias("rows")), table_path, partition_by)
+    return df.sparkSession.read.parquet(path), int(observation.get["rows"])
+
+
 def clustered_write(df: DataFrame, table_path: str, partition_col: str, sort_cols: list[str]) -> str:
     """Write a table partitioned by ``partition_col`` and sorted by ``sort_cols`` inside each file.
 

@@ -292,3 +292,28 @@ def test_skew_aware_join_equals_plain_join(spark):
         want = sorted(map(tuple, big.join(small, big.k == small.sk, how).collect()), key=repr)
         got = sorted(map(tuple, skew_aware_join(big, small, "k", "sk", how, rows_per_task=10).collect()), key=repr)
         assert got == want, how
+
+
+def test_timeline_append_handles_missing_and_empty(spark):
+    from millrace.functions.columns import timeline_append
+
+    event = "struct<step_number:int,step_type:string>"
+    df = spark.createDataFrame(
+        [(None,), ([],), ([(1, "MODEL_START")],)], f"t array<{event}>")
+    start = F.struct(F.lit(1).alias("step_number"), F.lit("MODEL_START").alias("step_type"))
+    done = F.struct(F.lit(0).alias("step_number"), F.lit("MODEL_COMPLETE").alias("step_type"))
+    got = [[(e.step_number, e.step_type) for e in r.t]
+           for r in df.select(timeline_append("t", start, done).alias("t")).collect()]
+    assert got == [[(1, "MODEL_START"), (2, "MODEL_COMPLETE")]] * 3
+
+
+def test_table_write_counts_rows_while_writing(spark):
+    from millrace.config import work_dir
+    from millrace.sources.sinks import materialize_table_counted, read_latest
+
+    df = spark.range(0, 1234).withColumn("v", F.col("id") % 7)
+    path = work_dir(spark, "counted")
+    stored, n = materialize_table_counted(df, path)
+    assert n == 1234 and stored.count() == 1234
+    again, _ = materialize_table_counted(df.where("v = 0"), path)
+    assert read_latest(spark, path).count() == again.count() == 177
