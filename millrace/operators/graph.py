@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from millrace.config import checkpoint_root
 
 
+# The pairs seen so far are a union of per-round checkpoints; every this many
+# rounds the union is written as one checkpoint so the plan stays short.
+COMPACT_EVERY = 8
+
+
 def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent",
                        max_rounds: int | None = None) -> DataFrame:
     """All ``(node, ancestor, depth)`` pairs reachable along one or more edges.
@@ -47,7 +52,9 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
         fresh = step.join(seen, ["node", "ancestor"], "left_anti").checkpoint()
         if fresh.isEmpty():
             break
-        seen = seen.unionByName(fresh).checkpoint()
-        frontier = fresh
+        seen = seen.unionByName(fresh)
         rounds += 1
+        if rounds % COMPACT_EVERY == 0:
+            seen = seen.checkpoint()
+        frontier = fresh
     return seen

@@ -152,6 +152,7 @@ def test_job_error_details_and_start_records(spark, scale):
 
 def test_csv_ingest_round_trip_and_failfast(spark):
     base = tempfile.mkdtemp(prefix="csv-test-")
+    # Made-up orders with a leading blank, NULLs, an embedded quote, comma and line break, and accents.
     rows = [(1, 7, dt.date(2025, 1, 2), " shipped"), (2, None, None, None), (3, 8, dt.date(2025, 3, 4), 'a,"b"\nc'),
             (4, 9, dt.date(2025, 5, 6), "Ünïcode")]
     src = spark.createDataFrame(rows, schemas.SHOP_ORDERS_CSV).select(
@@ -162,6 +163,7 @@ def test_csv_ingest_round_trip_and_failfast(spark):
     got = ingest_csv(spark, f"{base}/good", schemas.SHOP_ORDERS_CSV, f"{base}/raw", load).collect()
     assert sorted((r.id, r.user_id, r.order_date, r.status) for r in got) == sorted(rows, key=lambda r: r[0])
     assert {r._etl_loaded_at for r in got} == {load}
+    # A made-up file with a deliberately unparseable id on its second data line.
     bad = f"{base}/bad"
     os.makedirs(bad)
     with open(f"{bad}/part.csv", "w") as fh:

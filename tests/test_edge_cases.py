@@ -23,6 +23,7 @@ def _orders(spark, rows):
 
 
 def test_dim_customers_without_orders_and_null_order_id(spark):
+    # Made-up customers: a repeated row, a NULL id, and a customer without orders.
     customers = spark.createDataFrame(
         [(1, "Ann", "A."), (2, "Bo", "B."), (None, "Cy", "C."), (1, "Ann", "A.")], schemas.SHOP_CUSTOMERS)
     orders = _orders(spark, [
