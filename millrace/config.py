@@ -70,3 +70,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/"):
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    The initial shuffle partition count gives each reduce task about
+    ``target_partition_bytes`` of input (at least two waves of tasks, at most
+    50,000 partitions, since each partition costs scheduling and a file per
+    written table).  Adaptive execution then coalesces small partitions toward
+    the advisory size and splits skewed ones, so the count is an upper bound
+    that keeps every task's share within executor memory.  For 100 TB on 1,000
+    executors of 8 cores this gives 50,000 partitions of about 2 GB input each
+    before the map-side aggregation shrinks them.
+    """
+    partitions = max(2 * cores, min(50_000, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

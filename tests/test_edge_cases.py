@@ -318,3 +318,12 @@ def test_table_write_counts_rows_while_writing(spark):
     assert n == 1234 and stored.count() == 1234
     again, _ = materialize_table_counted(df.where("v = 0"), path)
     assert read_latest(spark, path).count() == again.count() == 177
+
+
+def test_scale_conf_bounds():
+    from millrace.config import scale_conf
+
+    small = scale_conf(10 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = scale_conf(100 * 1024 ** 4, 8000)
+    assert huge["spark.sql.shuffle.partitions"] == "50000"
