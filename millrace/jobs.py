@@ -165,19 +165,28 @@ def run_results_unique_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """The declared test suite on the staged models: one row per test with its failures."""
+    """The declared test suite on the staged models: one row per test with its failures.
+
+    Row-level tests of one table (NULL keys, statuses outside the accepted
+    list) are counted together in one scan; the key tests need their own
+    aggregate or anti join.  All counts are unioned into one job.
+    """
     t = Tables(spark, root)
     customers, orders = _staged(spark, root)
     payments = shop.stg_payments(t.shop_payments)
+    status = F.col("order_status")
+    order_rows = quality.row_check_counts(orders, {
+        "orders_order_id_not_null": F.col("order_id").isNull(),
+        "orders_order_status_accepted": status.isNotNull() & ~status.isin(shop.ACCEPTED_ORDER_STATUSES),
+    })
+    customer_rows = quality.row_check_counts(customers, {
+        "customers_customer_id_not_null": F.col("customer_id").isNull(),
+    })
     counts = [
         quality.failure_count("customers_customer_id_unique", quality.check_unique(customers, ["customer_id"])),
-        quality.failure_count("customers_customer_id_not_null", quality.check_not_null(customers, "customer_id")),
+        customer_rows,
         quality.failure_count("orders_order_id_unique", quality.check_unique(orders, ["order_id"])),
-        quality.failure_count("orders_order_id_not_null", quality.check_not_null(orders, "order_id")),
-        quality.failure_count(
-            "orders_order_status_accepted",
-            quality.check_accepted_values(orders, "order_status", shop.ACCEPTED_ORDER_STATUSES),
-            weight=F.col("n_records")),
+        order_rows,
         quality.failure_count(
             "orders_customer_id_relationship",
             quality.check_relationships(orders, "customer_id", customers, "customer_id")),

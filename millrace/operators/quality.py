@@ -117,6 +117,22 @@ def source_freshness(tables: Sequence[tuple[str, DataFrame | None, str | None]],
     )
 
 
+def row_check_counts(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """Failure counts of several row-level tests in one scan of ``df``.
+
+    ``checks`` maps a test name to a condition that is true on a failing row
+    (a NULL key, a status outside the accepted list, ...).  All conditions are
+    counted in a single aggregate, so a table is read once however many
+    row-level tests it has; the result has one ``(test_name, failures)`` row
+    per test.
+    """
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}")
+                      for i, cond in enumerate(checks.values())])
+    stack = ", ".join(f"'{name}', _c{i}" for i, name in enumerate(checks))
+    return counts.selectExpr(f"stack({len(checks)}, {stack}) as (test_name, failures)").select(
+        "test_name", F.col("failures").cast("long").alias("failures"))
+
+
 def failure_count(name: str, violations: DataFrame, weight: Column | None = None) -> DataFrame:
     """One row ``(test_name, failures)``: rows of ``violations``, or the sum of ``weight``."""
     measure = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
