@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from millrace.config import work_dir
 from millrace.operators import quality
 from millrace.operators.history import snapshot_scd2
-from millrace.operators.keyed import merge_upsert
 from millrace.plans import lineage, monitoring, reports, run_analytics, runlog, shop
 from millrace.sources import sinks
 from millrace.sources.catalog import SOURCE_LOADED_AT, SOURCES, Tables, source_scan
@@ -106,7 +105,7 @@ def orders_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 def status_display_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return shop.status_display_lookup(shop.stg_orders(t.shop_orders), checked_broadcast(t.status_codes))
+    return shop.status_display_lookup(shop.stg_orders(t.shop_orders), t.status_codes)
 
 
 def orders_tier_as_of_job(spark: SparkSession, root: str) -> DataFrame:
@@ -211,19 +210,20 @@ def source_scan_job(spark: SparkSession, root: str, source: str = "shop", table:
 
 def orders_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The current-state orders table rebuilt from every staged row."""
-    return sinks.materialize_table(
-        shop.current_orders(shop.stg_orders(Tables(spark, root).shop_orders)), work_dir(spark, "orders_current"))
+    return merge_orders(shop.stg_orders(Tables(spark, root).shop_orders), work_dir(spark, "orders_current"),
+                        full_refresh=True)
 
 
-def merge_orders(target: DataFrame, batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge a batch of staged order rows into the current-state table and write a new version.
+def merge_orders(batch: DataFrame, table_path: str, full_refresh: bool = False) -> DataFrame:
+    """Merge a batch of staged order rows into the current-state orders table.
 
-    The batch is reduced to one winner per order_id before the merge, then the
-    keys it touches are recomputed from target and batch with the version rule.
+    The batch is reduced to one winner per order_id, then merged with the
+    stored rows by the version rule, and the result is written as a new
+    version; ``full_refresh`` rebuilds the table from the batch alone.
     """
-    winners = shop.current_orders(batch)
-    merged = merge_upsert(target, winners, ["order_id"], shop.ORDER_VERSION_ORDER)
-    return sinks.materialize_table(merged, table_path)
+    staged = batch.where(F.col("order_id").isNotNull())
+    return sinks.materialize_incremental(
+        batch.sparkSession, table_path, staged, ["order_id"], shop.ORDER_VERSION_ORDER, full_refresh)
 
 
 def tier_snapshot_scd2(spark: SparkSession, root: str, as_of: dt.datetime = TIER_AS_OF) -> DataFrame:

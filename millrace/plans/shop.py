@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import cents_to_dollars
 from millrace.operators.keyed import latest_per_key
 from millrace.operators.skew import skew_aware_join
+from millrace.sources.seeds import seed_lookup
 
 ACCEPTED_ORDER_STATUSES = ["placed", "shipped", "completed", "return_pending", "returned"]
 
@@ -129,7 +130,7 @@ def status_display_lookup(orders: DataFrame, status_codes: DataFrame) -> DataFra
     """
     codes = status_codes.select(
         F.col("status_code").alias("order_status"), "status_display_name", "sort_order")
-    return orders.join(codes, "order_status", "left").select(
+    return seed_lookup(orders, codes, "order_status").select(
         "order_id", "order_status", "status_display_name", "sort_order")
 
 

@@ -32,13 +32,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_strict(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+def read_csv_strict(spark: SparkSession, paths: str | list[str], schema: T.StructType,
+                    delimiter: str = ",", header: bool = True) -> DataFrame:
     """Read CSV files with ``schema``; any malformed line fails the read."""
     reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = reader.option("sep", delimiter).option("header", "true" if header else "false")
     reader = reader.option("multiLine", "true").option("enforceSchema", "true")
     return reader.csv(paths)
 
 
+def stamp_load_time(df: DataFrame, column: str, load_time: dt.datetime) -> DataFrame:
+    """Fill the audit column a file load leaves out with the load time."""
+    return df.withColumn(column, F.lit(load_time).cast("timestamp_ntz"))
+
+
 def ingest_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType, table_path: str,
                load_time: dt.datetime, loaded_at_column: str = "_etl_loaded_at",
                load_id: str | None = None) -> DataFrame:
@@ -47,8 +54,7 @@ def ingest_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType
     Returns the appended rows.  The whole load succeeds or nothing is written.
     """
     load_id = load_id or uuid.uuid4().hex
-    rows = read_csv_strict(spark, paths, schema).withColumn(
-        loaded_at_column, F.lit(load_time).cast("timestamp_ntz"))
+    rows = stamp_load_time(read_csv_strict(spark, paths, schema), loaded_at_column, load_time)
     target = f"{table_path.rstrip('/')}/load={load_id}"
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.schema(T.StructType([*schema.fields, T.StructField(loaded_at_column, T.TimestampNTZType())])

@@ -19,3 +19,9 @@ def checked_broadcast(seed: DataFrame, max_rows: int = SEED_BROADCAST_MAX_ROWS)
     if seed.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(seed)
     return seed
+
+
+def seed_lookup(df: DataFrame, seed: DataFrame, on: str | list[str]) -> DataFrame:
+    """Attach seed columns to ``df`` with a left join on ``on``, broadcasting
+    the seed when its size check passes; unmatched rows keep NULLs."""
+    return df.join(checked_broadcast(seed), on, "left")

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
-from millrace.operators.keyed import merge_upsert
 from millrace.plans import shop
 from millrace.sources import sinks
 
@@ -24,12 +23,9 @@ class OrdersMerger:
         self.table_path = table_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        winners = shop.current_orders(shop.stg_orders(batch))
-        current = sinks.read_latest(spark, self.table_path)
-        merged = winners if current is None else merge_upsert(
-            current, winners, ["order_id"], shop.ORDER_VERSION_ORDER)
-        sinks.write_version(merged, self.table_path)
+        staged = shop.stg_orders(batch).where("order_id IS NOT NULL")
+        sinks.materialize_incremental(batch.sparkSession, self.table_path, staged, ["order_id"],
+                                      shop.ORDER_VERSION_ORDER)
 
 
 def run_orders_stream(spark: SparkSession, feed_dir: str, work: str, max_files_per_trigger: int = 1,
