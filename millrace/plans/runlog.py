@@ -440,9 +440,16 @@ def job_records(facts: RunFacts, per_run: DataFrame | None = None) -> DataFrame:
 # Nested columns kept in the stored log beside the flat ones.
 NESTED_COLUMNS = [
     "source_obj", "source_data_cnt", "destination_obj", "process_config_obj", "error_message_obj",
-    "step_execution_obj", "insert_tmstp", "update_tmstp", "unique_id", "run_date",
+    "step_execution_obj", "insert_tmstp", "update_tmstp", "unique_id", "run_date", "destination_data_cnt_obj",
 ]
 
+# Counts of what a record's step delivered: rows in the destination for a
+# model, model counts by outcome for a job (NULL while it runs).
+DESTINATION_COUNTS = (
+    "struct<rows_in_destination:bigint,total_models:bigint,successful_models:bigint,"
+    "failed_models:bigint,skipped_models:bigint>"
+)
+
 
 def _config(df: DataFrame, is_job: bool) -> Column:
     def pick(name: str, job_value: Column, model_value: Column) -> Column:
@@ -498,6 +505,15 @@ def run_aggregates(results: DataFrame) -> DataFrame:
     )
 
 
+def _destination_counts(is_job: bool) -> Column:
+    null_l = F.lit(None).cast("long")
+    if is_job:
+        return F.when(F.col("execution_status_name") != "RUNNING", F.struct(
+            null_l.alias("rows_in_destination"), *[F.col(c).alias(c) for c in MODEL_COUNTS]))
+    return F.when(F.col("execution_status_name") == "SUCCESS", F.struct(
+        F.col("row_count").alias("rows_in_destination"), *[null_l.alias(c) for c in MODEL_COUNTS]))
+
+
 def execution_log(facts: RunFacts, metrics: DataFrame | None = None) -> DataFrame:
     """The whole log for any number of runs: JOB and MODEL records, one per key.
 
@@ -515,6 +531,7 @@ def execution_log(facts: RunFacts, metrics: DataFrame | None = None) -> DataFram
             "update_tmstp": F.coalesce(F.col("execution_end_tmstp"), F.col("execution_start_tmstp")),
             "run_date": F.to_date(F.col("started_at") if is_job
                                   else F.coalesce(F.col("_run_started_at"), F.col("started_at"))),
+            "destination_data_cnt_obj": _destination_counts(is_job),
         }
         if is_job:
             extra["source_data_cnt"] = F.col("_sources")

@@ -215,3 +215,16 @@ def test_failure_risk_is_calibrated_on_later_runs(spark):
     seeds = risk.where(F.col("materialization") == "seed").agg(F.max("risk_score")).first()[0]
     others = risk.where(F.col("materialization") != "seed").agg(F.avg("risk_score")).first()[0]
     assert seeds is None or seeds < others
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stored_log_counts_objects(spark, scale):
+    log = jobs.build_log(spark, data_dir(scale))
+    bad_jobs = log.where("record_type = 'JOB' AND execution_status_name <> 'RUNNING' AND "
+                         "destination_data_cnt_obj.total_models <> total_models").count()
+    bad_models = log.where("record_type = 'MODEL' AND execution_status_name = 'SUCCESS' AND "
+                           "NOT (destination_data_cnt_obj.rows_in_destination <=> row_count)").count()
+    running = log.where("execution_status_name = 'RUNNING' AND destination_data_cnt_obj IS NOT NULL").count()
+    assert (bad_jobs, bad_models, running) == (0, 0, 0)
+    dup = log.groupBy("process_step_id", "record_type", "model_name").count().where("count > 1").count()
+    assert dup == 0
