@@ -228,3 +228,20 @@ def test_stored_log_counts_objects(spark, scale):
     assert (bad_jobs, bad_models, running) == (0, 0, 0)
     dup = log.groupBy("process_step_id", "record_type", "model_name").count().where("count > 1").count()
     assert dup == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_salted_customer_join_equals_plain_join(spark, scale):
+    from millrace.operators.skew import hot_keys, skew_aware_join
+    from millrace.plans import shop
+    from millrace.sources.catalog import Tables
+
+    t = Tables(spark, data_dir(scale))
+    orders = shop.stg_orders(t.shop_orders)
+    tiers = t.tier_history.select(F.col("customer_id").alias("_tid"), "tier")
+    hot = hot_keys(orders, "customer_id", rows_per_task=50).collect()
+    assert any(r._hot_key == 1 and r._salts > 1 for r in hot)
+    for how in ["left", "left_anti"]:
+        plain = orders.join(tiers, F.col("customer_id") == F.col("_tid"), how)
+        salted = skew_aware_join(orders, tiers, "customer_id", "_tid", how, rows_per_task=50)
+        assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
