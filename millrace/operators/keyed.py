@@ -33,22 +33,38 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order_by: Sequence[str | Column] | None = None) -> DataFrame:
-    """Upsert ``batch`` into ``target`` on ``keys``.
+    """Upsert ``batch`` into ``target`` on ``keys`` (NULL keys equal NULL).
 
-    With ``order_by`` the winner among target and batch rows of one key is the
-    greatest tuple (late or repeated rows never overwrite a newer version);
-    without it a batch row always replaces the target row.  Keys compare
-    null-safely.  Rows of ``target`` whose key is absent from ``batch`` pass
-    through a left-anti join untouched.
+    With ``order_by`` the batch is first reduced to one winner per key, then
+    a single full outer join pairs each target row with its key's batch row
+    and keeps the greater ``order_by`` tuple (the target on ties), so late or
+    repeated rows never overwrite a newer version and the target is shuffled
+    once.  Without ``order_by`` a batch row always replaces the target row,
+    and target rows of other keys pass through a left-anti join.
     """
     batch = batch.select(*target.columns)
-    if order_by is not None:
-        changed_keys = batch.select(*keys).distinct()
-        cond = [target[k].eqNullSafe(changed_keys[k]) for k in keys]
-        touched = target.join(changed_keys, cond, "left_semi")
-        untouched = target.join(changed_keys, cond, "left_anti")
-        winners = latest_per_key(touched.unionByName(batch), keys, order_by)
-        return untouched.unionByName(winners)
-    batch_keys = batch.select(*keys).distinct()
-    cond = [target[k].eqNullSafe(batch_keys[k]) for k in keys]
-    return target.join(batch_keys, cond, "left_anti").unionByName(batch)
+    if order_by is None:
+        batch_keys = batch.select(*keys).distinct()
+        cond = [target[k].eqNullSafe(batch_keys[k]) for k in keys]
+        return target.join(batch_keys, cond, "left_anti").unionByName(batch)
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(
+            *[F.col(k).alias(f"_{tag}k{i}") for i, k in enumerate(keys)],
+            F.struct(*[F.col(c) for c in target.columns]).alias(f"_{tag}"),
+            F.struct(*[_as_col(c).alias(f"_o{i}") for i, c in enumerate(order_by)]).alias(f"_{tag}o"),
+        )
+
+    t = side(target, "t")
+    b = side(latest_per_key(batch, keys, order_by), "b")
+    cond = None
+    for i in range(len(keys)):
+        eq = F.col(f"_tk{i}").eqNullSafe(F.col(f"_bk{i}"))
+        cond = eq if cond is None else cond & eq
+    winner = (
+        F.when(F.col("_b").isNull(), F.col("_t"))
+        .when(F.col("_t").isNull(), F.col("_b"))
+        .when(F.col("_bo") > F.col("_to"), F.col("_b"))
+        .otherwise(F.col("_t"))
+    )
+    return t.join(b, cond, "full_outer").select(winner.alias("_w")).select("_w.*")

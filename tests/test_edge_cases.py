@@ -327,3 +327,12 @@ def test_scale_conf_bounds():
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = scale_conf(100 * 1024 ** 4, 8000)
     assert huge["spark.sql.shuffle.partitions"] == "50000"
+
+
+def test_merge_upsert_compares_versions_with_nulls_lowest(spark):
+    schema = "k long, t timestamp_ntz, s string"
+    target = spark.createDataFrame([(1, None, "a"), (2, T0, "b"), (None, T0, "n"), (4, T0, "d")], schema)
+    batch = spark.createDataFrame([(1, T0, "x"), (2, None, "y"), (None, T0 + dt.timedelta(1), "m"),
+                                   (3, None, "z"), (4, T0, "c"), (4, T0, "e")], schema)
+    got = {r.k: r.s for r in merge_upsert(target, batch, ["k"], ["t", "s"]).collect()}
+    assert got == {1: "x", 2: "b", None: "m", 3: "z", 4: "e"}
