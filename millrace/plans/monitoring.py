@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import clean_error_message, project_of, round_half_up
 from millrace.operators.keyed import latest_per_key
-from millrace.plans.runlog import MODEL_FAILURE_TYPE, RunFacts, step_id
+from millrace.plans.runlog import MODEL_FAILURE_TYPE, RunFacts, join_key_or_unique, step_id
 
 
 def recent_queries(history: DataFrame, n: int = 100) -> DataFrame:
@@ -59,7 +59,8 @@ def model_costs(log: DataFrame, account_history: DataFrame) -> DataFrame:
     """Per successful model record: the cost of its final query (``query_id_end``).
 
     Among account-history rows of one query the latest start wins, ties to the
-    greater credits.  Records without a query id skip the join entirely.
+    greater credits.  Records without a query id (ephemeral models) get a
+    distinct key that matches nothing, so they do not crowd one partition.
     """
     best = latest_per_key(
         account_history.where(F.col("query_id").isNotNull()).select(
@@ -69,13 +70,9 @@ def model_costs(log: DataFrame, account_history: DataFrame) -> DataFrame:
     ).drop("start_time")
     success = log.where((F.col("record_type") == "MODEL") & (F.col("execution_status_name") == "SUCCESS")).select(
         "process_step_id", "model_name", "unique_id", F.col("step_execution_obj.query_id_end").alias("query_id_end"))
-    has_id = F.col("query_id_end").isNotNull()
-    matched = success.where(has_id).join(best, F.col("query_id_end") == F.col("query_id"), "left").drop("query_id")
-    unmatched = success.where(~has_id)
-    for c, t in [("warehouse_name", "string"), ("warehouse_size", "string"), ("credits_used", "double"),
-                 ("compilation_ms", "long"), ("execution_ms", "long")]:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(t))
-    return matched.unionByName(unmatched)
+    keyed = success.withColumn(
+        "_qkey", join_key_or_unique(F.col("query_id_end"), "process_step_id", "model_name"))
+    return keyed.join(best, F.col("_qkey") == F.col("query_id"), "left").drop("_qkey", "query_id")
 
 
 MODEL_COST_COLUMNS = ["process_step_id", "model_name", "query_id_end", "warehouse_name", "warehouse_size",

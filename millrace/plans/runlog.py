@@ -708,7 +708,11 @@ def log_nested_sources(facts: RunFacts) -> DataFrame:
 
 
 def job_progress(log: DataFrame) -> DataFrame:
-    """Running model counts after each model start or finish within a job."""
+    """Running model counts after each model start or finish within a job.
+
+    The window is per job, and a job holds at most two events per node of its
+    project, so no window partition grows with the data.
+    """
     from pyspark.sql import Window
 
     models = log.where(F.col("record_type") == "MODEL")
