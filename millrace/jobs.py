@@ -40,22 +40,27 @@ def _staged(spark: SparkSession, root: str):
 
 
 def stg_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers, published as a view."""
     return sinks.materialize_view(shop.stg_customers(Tables(spark, root).shop_customers), "stg_customers")
 
 
 def stg_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders, published as a view."""
     return sinks.materialize_view(shop.stg_orders(Tables(spark, root).shop_orders), "stg_orders")
 
 
 def stg_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payments (amounts in cents), published as a view."""
     return sinks.materialize_view(shop.stg_payments(Tables(spark, root).shop_payments), "stg_payments")
 
 
 def customer_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: first and latest order date and number of order rows."""
     return shop.customer_orders(shop.stg_orders(Tables(spark, root).shop_orders))
 
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged customer row with its order dates and count."""
     customers, orders = _staged(spark, root)
     return shop.dim_customers(customers, orders)
 
@@ -70,6 +75,7 @@ def customer_mart_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_amounts_dollars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment amounts in exact decimal dollars."""
     return shop.payment_amounts_dollars(Tables(spark, root).shop_payments)
 
 
@@ -79,6 +85,7 @@ def _fct_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per current order with its paid amount in dollars."""
     return _fct_orders(spark, root)
 
 
@@ -98,17 +105,20 @@ def payments_mart_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_enriched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with customer name, status display name and every historical tier."""
     t = Tables(spark, root)
     customers, orders = _staged(spark, root)
     return shop.orders_enriched(orders, customers, checked_broadcast(t.status_codes), t.tier_history)
 
 
 def status_display_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order row with its status display name and sort order from the seed."""
     t = Tables(spark, root)
     return shop.status_display_lookup(shop.stg_orders(t.shop_orders), t.status_codes)
 
 
 def orders_tier_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each current order with the tier valid on its order date."""
     t = Tables(spark, root)
     return shop.orders_tier_as_of(shop.current_orders(shop.stg_orders(t.shop_orders)), t.tier_history)
 
@@ -137,29 +147,35 @@ def model_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_unique_check(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids found in more than one staged row."""
     return quality.check_unique(shop.stg_orders(Tables(spark, root).shop_orders), ["order_id"])
 
 
 def orders_not_null_check(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order rows with a NULL order id."""
     return quality.check_not_null(shop.stg_orders(Tables(spark, root).shop_orders), "order_id")
 
 
 def order_status_accepted_check(spark: SparkSession, root: str) -> DataFrame:
+    """Order statuses outside the accepted list, with their counts."""
     return quality.check_accepted_values(
         shop.stg_orders(Tables(spark, root).shop_orders), "order_status", shop.ACCEPTED_ORDER_STATUSES)
 
 
 def orders_customer_relationship_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose customer does not exist."""
     customers, orders = _staged(spark, root)
     return quality.check_relationships(orders, "customer_id", customers, "customer_id").select(
         "order_id", "customer_id")
 
 
 def payment_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments sum below zero."""
     return quality.check_negative_total(shop.stg_payments(Tables(spark, root).shop_payments), "order_id", "amount")
 
 
 def run_results_unique_check(spark: SparkSession, root: str) -> DataFrame:
+    """Model results delivered more than once for one run."""
     return quality.check_unique(Tables(spark, root).run_models, ["invocation_id", "model_name"])
 
 
@@ -196,12 +212,14 @@ def shop_data_tests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
+    """Staleness of each shop source against its warn and error limits."""
     names = {("shop", "orders"): "orders", ("payments", "payment"): "payments", ("shop", "customers"): "customers"}
     tables = [(names[key], source_scan(spark, root, *key), SOURCE_LOADED_AT[key]) for key in SOURCES]
     return quality.source_freshness(tables, now)
 
 
 def source_scan_job(spark: SparkSession, root: str, source: str = "shop", table: str = "orders") -> DataFrame:
+    """A declared raw source table by (source, table), all columns."""
     return source_scan(spark, root, source, table)
 
 
@@ -227,6 +245,7 @@ def merge_orders(batch: DataFrame, table_path: str, full_refresh: bool = False)
 
 
 def tier_snapshot_scd2(spark: SparkSession, root: str, as_of: dt.datetime = TIER_AS_OF) -> DataFrame:
+    """The tier history after applying the extract as of ``as_of``, stored as a new version."""
     t = Tables(spark, root)
     history = snapshot_scd2(t.tier_history, t.customer_tiers, "customer_id", "tier", "extracted_at", as_of)
     return sinks.materialize_table(history, work_dir(spark, "tier_history"))
@@ -236,6 +255,7 @@ def tier_snapshot_scd2(spark: SparkSession, root: str, as_of: dt.datetime = TIER
 
 
 def run_facts(spark: SparkSession, root: str) -> runlog.RunFacts:
+    """The run facts of a folder, with repeated deliveries removed."""
     t = Tables(spark, root)
     return runlog.RunFacts.of(t.run_jobs, t.run_models, t.session_history, t.account_history)
 
@@ -267,49 +287,60 @@ def clustered_log_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_job_start(spark: SparkSession, root: str) -> DataFrame:
+    """JOB records as opened at run start."""
     return runlog.log_job_start(run_facts(spark, root).jobs)
 
 
 def execution_type_map(spark: SparkSession, root: str) -> DataFrame:
+    """Load type of each model result."""
     f = run_facts(spark, root)
     return runlog.execution_type_map(f.jobs, f.results)
 
 
 def dependency_map(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered, typed lineage entries of each started model."""
     return runlog.dependency_map(run_facts(spark, root).results)
 
 
 def log_model_start(spark: SparkSession, root: str) -> DataFrame:
+    """MODEL records as opened when each model starts."""
     return runlog.log_model_start(run_facts(spark, root))
 
 
 def query_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One row-metrics record per query from the two histories."""
     t = Tables(spark, root)
     return runlog.query_metrics(t.session_history, t.account_history)
 
 
 def log_model_success(spark: SparkSession, root: str) -> DataFrame:
+    """Successful MODEL records as closed."""
     return runlog.log_model_success(run_facts(spark, root))
 
 
 def run_result_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Result counts by outcome and the status of each run."""
     f = run_facts(spark, root)
     return runlog.run_result_summary(f.jobs, f.results)
 
 
 def log_model_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Errored MODEL records as closed at run end."""
     return runlog.log_model_failure(run_facts(spark, root))
 
 
 def log_job_end(spark: SparkSession, root: str) -> DataFrame:
+    """JOB records as closed at run end."""
     return runlog.log_job_end(run_facts(spark, root))
 
 
 def log_single_record(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run with its ordered list of model results."""
     return runlog.log_single_record(run_facts(spark, root))
 
 
 def log_nested_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run mapping each logged model to its lineage entries."""
     return runlog.log_nested_sources(run_facts(spark, root))
 
 
@@ -318,6 +349,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Running model counts after each model event of each job."""
     return runlog.job_progress(_log(spark, root))
 
 
@@ -325,50 +357,62 @@ def job_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_records(spark: SparkSession, root: str) -> DataFrame:
+    """All log records, MODEL records before the JOB record."""
     return reports.job_records(_log(spark, root))
 
 
 def job_records_job_first(spark: SparkSession, root: str) -> DataFrame:
+    """All log records, the JOB record first."""
     return reports.job_records_job_first(_log(spark, root))
 
 
 def job_models(spark: SparkSession, root: str) -> DataFrame:
+    """MODEL records with destination, by job and start time."""
     return reports.job_models(_log(spark, root))
 
 
 def job_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per job."""
     return reports.job_summary(_log(spark, root))
 
 
 def model_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Dependencies of every logged model."""
     return reports.model_lineage(runlog.dependency_map(run_facts(spark, root).results))
 
 
 def model_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered dependency entries of every logged model, in key order."""
     return reports.model_dependencies(runlog.dependency_map(run_facts(spark, root).results))
 
 
 def dependency_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Dependency entries per job and type, largest first."""
     return reports.dependency_type_counts(runlog.dependency_map(run_facts(spark, root).results))
 
 
 def models_using_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """Logged models that depend on a seed."""
     return reports.models_using(runlog.dependency_map(run_facts(spark, root).results), "seed", "seed_name")
 
 
 def models_using_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Logged models that depend on a snapshot."""
     return reports.models_using(runlog.dependency_map(run_facts(spark, root).results), "snapshot", "snapshot_name")
 
 
 def model_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Timeline events of every logged model, in step order."""
     return reports.model_timeline(_log(spark, root))
 
 
 def failed_models(spark: SparkSession, root: str) -> DataFrame:
+    """Failed MODEL records, newest first."""
     return reports.failed_models(_log(spark, root))
 
 
 def job_with_models(spark: SparkSession, root: str) -> DataFrame:
+    """Each JOB record beside each of its MODEL records."""
     return reports.job_with_models(_log(spark, root))
 
 
@@ -377,18 +421,22 @@ def _nested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nested_model_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each (run, model) dependency map of the nested layout."""
     return reports.nested_model_sources(_nested(spark, root))
 
 
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Dependency keys per (run, model) in numeric order, and their number."""
     return reports.source_counts(_nested(spark, root))
 
 
 def distinct_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct dependencies per run, sorted."""
     return reports.distinct_sources(_nested(spark, root))
 
 
 def source_dependents(spark: SparkSession, root: str, pattern: str = LINEAGE_PATTERN) -> DataFrame:
+    """Models whose dependency names match a LIKE pattern."""
     return reports.source_dependents(_nested(spark, root), pattern)
 
 
@@ -397,22 +445,27 @@ def _single(spark: SparkSession, root: str) -> DataFrame:
 
 
 def single_record_models(spark: SparkSession, root: str) -> DataFrame:
+    """The per-run model lists of the single-record layout, flattened."""
     return reports.single_record_models(_single(spark, root))
 
 
 def job_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Duration and model counts per run, newest first."""
     return reports.job_durations(_single(spark, root))
 
 
 def single_record_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failed entries of the single-record layout."""
     return reports.single_record_failures(_single(spark, root))
 
 
 def rows_affected_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Rows inserted, updated and deleted per model record, per job and overall."""
     return reports.rows_affected_rollup(_log(spark, root))
 
 
 def job_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One ordered event list per job."""
     return reports.job_timeline(_log(spark, root))
 
 
@@ -420,18 +473,22 @@ def job_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_queries(spark: SparkSession, root: str, n: int = RECENT_QUERIES) -> DataFrame:
+    """The newest ``n`` queries of the account history."""
     return monitoring.recent_queries(Tables(spark, root).account_history, n)
 
 
 def storage_usage(spark: SparkSession, root: str) -> DataFrame:
+    """The storage history, newest day first."""
     return monitoring.storage_usage(Tables(spark, root).storage_daily)
 
 
 def credit_usage(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly credit history, newest first."""
     return monitoring.credit_usage(Tables(spark, root).warehouse_metering)
 
 
 def job_error_details(spark: SparkSession, root: str) -> DataFrame:
+    """Error count and error list per ended run with errors."""
     return monitoring.job_error_details(run_facts(spark, root))
 
 
@@ -440,10 +497,12 @@ def _model_costs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of the final query of each successful model run."""
     return _model_costs(spark, root).select(*monitoring.MODEL_COST_COLUMNS)
 
 
 def model_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Credits and execution time per project and model."""
     return monitoring.model_cost_rollup(_model_costs(spark, root))
 
 
@@ -451,43 +510,53 @@ def model_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upstream_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """All transitive ancestors of every node, with least depth."""
     return lineage.upstream_lineage(Tables(spark, root).run_models)
 
 
 def downstream_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Models of each run that depend on one of its failed models."""
     results = run_facts(spark, root).results
     return lineage.downstream_impact(results, lineage.upstream_lineage(results))
 
 
 def skip_root_cause(spark: SparkSession, root: str) -> DataFrame:
+    """The failed ancestors of each skipped model of a run."""
     results = run_facts(spark, root).results
     return lineage.skip_root_cause(results, lineage.upstream_lineage(results))
 
 
 def model_runtime_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and approximate median and 95th-percentile runtime per model."""
     return run_analytics.model_runtime_percentiles(run_facts(spark, root).results)
 
 
 def model_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome counts, start range, runtimes and last status per model."""
     return run_analytics.model_run_stats(run_facts(spark, root).results)
 
 
 def interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stopped run got, to plan a restart."""
     return run_analytics.interrupted_runs(run_facts(spark, root))
 
 
 def model_runtime_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast runtime of each model on each warehouse setup it ran on."""
     return run_analytics.model_runtime_forecast(run_facts(spark, root))
 
 
 def run_failure_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk that each model errors in its next run."""
     return run_analytics.run_failure_risk(run_facts(spark, root))
 
 
 def warehouse_daily_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits per warehouse and day beside those of model queries."""
     t = Tables(spark, root)
     return monitoring.warehouse_daily_credits(t.warehouse_metering, t.account_history, run_facts(spark, root).results)
 
 
 def storage_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes per database and day, and the change since the previous day."""
     return monitoring.storage_growth(Tables(spark, root).storage_daily)
