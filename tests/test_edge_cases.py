@@ -336,3 +336,27 @@ def test_merge_upsert_compares_versions_with_nulls_lowest(spark):
                                    (3, None, "z"), (4, T0, "c"), (4, T0, "e")], schema)
     got = {r.k: r.s for r in merge_upsert(target, batch, ["k"], ["t", "s"]).collect()}
     assert got == {1: "x", 2: "b", None: "m", 3: "z", 4: "e"}
+
+
+def test_undeclared_source_is_an_error(spark):
+    import pytest
+
+    from millrace.sources.catalog import source_scan
+
+    with pytest.raises(KeyError):
+        source_scan(spark, "/nonexistent", "shop", "payments")
+
+
+def test_seed_is_broadcast_only_under_its_bound(spark):
+    from millrace.sources.seeds import checked_broadcast
+
+    seed = spark.range(0, 10).withColumnRenamed("id", "k")
+    facts = spark.range(0, 1000).withColumn("k", F.col("id") % 10)
+
+    def plan(df):
+        return spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+            df._jdf.queryExecution(), "simple")
+
+    small = facts.join(checked_broadcast(seed, max_rows=100), "k")
+    assert "BroadcastHashJoin" in plan(small)
+    assert checked_broadcast(seed, max_rows=5) is seed
