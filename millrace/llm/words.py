@@ -116,6 +116,13 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, starts, ends, mix(hashes), np.searchsorted(starts, offsets))
 
 
+def span_hashes(words: Words, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hash of the run of words at each start, of its own length."""
+    count = len(words.hashes)
+    sums = np.append(np.uint64(0), np.cumsum(words.hashes * _power_table(count + 1)[:count]))
+    return mix((sums[starts + lengths] - sums[starts]) * _inverse_table(count + 1)[starts] + lengths.astype(np.uint64))
+
+
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Rabin-Karp hash of every run of ``width`` words, and per word whether a run inside its text starts there.
 
