@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.config import work_dir
 from millrace.llm.words import hash_words, in_slices, span_hashes, window_hashes
 
 #: Words of the short runs whose smallest hash stands for a window.
@@ -152,18 +153,21 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     stretches = docs.mapInArrow(_stretches(width), "key long, doc_id long, first int, windows int, content long")
     repeated = stretches.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    suspects = stretches.join(repeated, "key").select("doc_id", "first", "windows", "content")
+    store = work_dir(docs.sparkSession, "substring_dedup")
+    stretches.join(repeated, "key").select("doc_id", "first", "windows", "content").write.parquet(store)
+    suspects = docs.sparkSession.read.parquet(store)
     earliest = suspects.groupBy("content").agg(F.min(F.struct("doc_id", "first", "windows")).alias("at")).select("at.*")
-    windows = docs.join(_by_document(earliest), "doc_id").mapInArrow(_hash_windows(width), "hash long, doc_id long, start int")
+    known = docs.where("doc_id IS NOT NULL")  # the same rows in both joins, so that texts are shuffled once
+    windows = known.join(_by_document(earliest), "doc_id").mapInArrow(_hash_windows(width), "hash long, doc_id long, start int")
     originals = (
         windows.groupBy("hash")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"))
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("originals"))
     )
+    placed = known.join(_by_document(suspects), "doc_id", "left").join(originals, "doc_id", "left")
     return (
-        docs.join(_by_document(suspects), "doc_id", "left")
-        .join(originals, "doc_id", "left")
-        .select("doc_id", "text", "spans", "originals")
+        placed.select("doc_id", "text", "spans", "originals")
+        .unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)
         .mapInArrow(_cut(width), "doc_id long, n_words long, n_removed long, text string")
     )
