@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.config import work_dir
-from millrace.llm import bpe, ngram_join, substring_dedup, token_records, vector_search
+from millrace.llm import bpe, decontamination, html_extract, line_dedup, ngram_join, substring_dedup, token_records, toxicity, url_filter, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +23,36 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Sites and sections with a fixed verdict.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_extract.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or by the classifier."""
+    model = url_filter.train_url_model(url_filter.example_urls(spark))
+    judged = url_filter.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every text for toxicity, with a model that a fifth of the labelled documents is held out from."""
+    docs, fold = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5
+    model = toxicity.train_from_tables(docs, _table(spark, folder, "labels").where(fold != 0))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text", "lang"), model)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products of every hundredth vector with all others, on components scaled by 1024."""
     vectors = vector_search.quantized(_table(spark, folder, "embeddings"), 1024)
@@ -40,6 +70,16 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, also with other numbers, names or units."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove lines that nearly repeat an earlier one from every text."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 20 words and more that occur earlier; per document the counts and a digest of the kept text."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"), 20)

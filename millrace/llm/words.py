@@ -23,6 +23,9 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space and ASCII punctuation, as ``breaks`` for words without it.
+PUNCTUATED = _SPACE.copy()
+PUNCTUATED[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -87,10 +90,10 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words of every text of a string column."""
+def hash_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE) -> Words:
+    """Find and hash the words of every text of a string column; ``breaks`` has the bytes that part words."""
     data, offsets = text_buffer(texts)
-    solid = ~_SPACE[data]
+    solid = ~breaks[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]  # a text may end and the next begin without white space
@@ -116,6 +119,15 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, starts, ends, mix(hashes), np.searchsorted(starts, offsets))
 
 
+def hash_starts(words: Words, letters: int) -> np.ndarray:
+    """The hash of the first bytes of each word, lower-cased; all of its bytes where it has fewer."""
+    hashes = np.full(len(words.starts), letters, dtype=np.uint64)
+    for place in range(letters):
+        at = np.minimum(words.starts + place, max(len(words.data) - 1, 0))
+        hashes += _FOLDED_CODES[words.data[at]] * _POWERS[place] * (words.starts + place < words.ends)
+    return mix(hashes)
+
+
 def span_hashes(words: Words, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Rabin-Karp hash of the run of words at each start, of its own length."""
     count = len(words.hashes)
