@@ -168,18 +168,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verify(percent), "a long, b long")
 
 
-def _candidates(left: DataFrame, right: DataFrame, percent: int, differ: str) -> DataFrame:
-    """Pairs of documents that share as many prefix shingles as the less demanding of them asks for."""
-    x, y = left.alias("x"), right.alias("y")
-    needed = F.least("x.matches", "y.matches")
-    return (
-        x.join(y, F.expr(f"x.shingle = y.shingle AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) AND {differ}"))
-        .where(F.greatest("x.level", "y.level") <= needed)
-        .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .agg(F.count_distinct("x.shingle").alias("shared"), F.min(needed).alias("needed"))
-        .where("shared >= needed")
-        .select("a", "b")
-    )
+def _enough_matches(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The pairs that share as many prefix shingles as the less demanding document asks for."""
+    x, y = (prefixes.select(F.col("doc_id").alias(k), F.struct("matches", "prefix").alias(f"of_{k}")) for k in "ab")
+    needed = F.least("of_a.matches", "of_b.matches")
+    own = [F.slice(f"of_{k}.prefix", F.lit(1), F.size(f"of_{k}.prefix") - F.col(f"of_{k}.matches") + needed) for k in "ab"]
+    return pairs.join(x, "a").join(y, "b").where(F.size(F.array_intersect(*own)) >= needed).select("a", "b")
+
+
+def _meeting(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents from different components that share a shingle early enough in their order to be alike."""
+    common = "least(x.place, y.place) + 1 + least(x.size - x.place, y.size - y.place) - 1"
+    alike = f"(100 + {percent}) * ({common}) >= {percent} * (x.size + y.size)"
+    met = left.alias("x").join(right.alias("y"), F.expr(f"x.shingle = y.shingle AND x.component != y.component AND {alike}"))
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -203,13 +205,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     same = ["size", "sum", "blend"]
     groups = signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    place = F.posexplode("prefix").alias("place", "shingle")
-    tokens = (
-        signed.join(groups, [*same, "doc_id"], "left_semi")
-        .select("doc_id", "size", "matches", F.size("prefix").alias("length"), place)
-        .withColumn("level", F.greatest(F.lit(1), F.expr("place + 1 - (length - matches)")))
-        .select("doc_id", "size", "matches", "level", "shingle")
-    )
+    prefixes = signed.join(groups, [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    # The matches beyond the first are counted later; one of the leading shingles is always shared.
+    leading = F.slice("prefix", F.lit(1), F.size("prefix") - F.col("matches") + 1)
+    tokens = prefixes.select("doc_id", "size", F.posexplode(leading).alias("place", "shingle"))
     shared = tokens.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub < other")
     tokens.join(shared.drop("other"), "shingle").write.parquet(f"{store}/tokens")
     tokens = spark.read.parquet(f"{store}/tokens")
@@ -221,15 +220,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     near = tokens.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "size")
     sizes = tokens.select(F.col("doc_id").alias("a"), F.col("size").alias("hub_size")).distinct()
     near = near.distinct().join(sizes, "a").where(f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)")
-    _links(near.select("a", "b"), sets, percent).write.parquet(f"{store}/near")
+    _links(_enough_matches(near.select("a", "b"), prefixes), sets, percent).write.parquet(f"{store}/near")
     links = spark.read.schema("a long, b long").parquet(f"{store}/near")
 
     part = connected_components(links).select(F.col("id").alias("doc_id"), "component")
     placed = tokens.join(part, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     main = placed.groupBy("shingle").agg(F.min_by("component", "doc_id").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(main.where("low < high").select("shingle", "main"), "shingle")
-    apart = _candidates(placed.where("component != main"), placed, percent, "x.component != y.component")
-    links = links.union(_links(apart, sets, percent))
+    apart = _meeting(placed.where("component != main"), placed, percent)
+    links = links.union(_links(_enough_matches(apart, prefixes), sets, percent))
 
     found = connected_components(links).select(F.col("id").alias("doc_id"), "component")
     grouped = signed.select("doc_id", *same).join(groups.withColumnRenamed("doc_id", "head"), same, "left")
