@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.config import work_dir
@@ -177,8 +177,11 @@ def _enough_matches(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _meeting(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents from different components that share a shingle early enough in their order to be alike."""
-    common = "least(x.place, y.place) + 1 + least(x.size - x.place, y.size - y.place) - 1"
+    """Pairs of documents from different components that share a shingle early enough in their order to be alike.
+
+    Before a common shingle only leading shingles that other documents have too can be common; after it, all may be.
+    """
+    common = "least(x.earlier, y.earlier) + least(x.size - x.place, y.size - y.place)"
     alike = f"(100 + {percent}) * ({common}) >= {percent} * (x.size + y.size)"
     met = left.alias("x").join(right.alias("y"), F.expr(f"x.shingle = y.shingle AND x.component != y.component AND {alike}"))
     return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
@@ -210,7 +213,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     leading = F.slice("prefix", F.lit(1), F.size("prefix") - F.col("matches") + 1)
     tokens = prefixes.select("doc_id", "size", F.posexplode(leading).alias("place", "shingle"))
     shared = tokens.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub < other")
-    tokens.join(shared.drop("other"), "shingle").write.parquet(f"{store}/tokens")
+    earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("place")) - 1
+    tokens.join(shared.drop("other"), "shingle").withColumn("earlier", earlier).write.parquet(f"{store}/tokens")
     tokens = spark.read.parquet(f"{store}/tokens")
 
     wanted = tokens.select("doc_id").distinct()
