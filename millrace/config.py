@@ -41,21 +41,21 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and stored tables.
 
-    When the setting is absent on a local master (unit tests, a laptop), a
-    fresh folder is created and registered as the checkpoint directory.  On a
-    cluster the setting is required, because a machine-local folder would be
-    invisible to other executors.
+    It is the one named by ``spark.checkpoint.dir``, else the one that was set
+    with ``SparkContext.setCheckpointDir``.  Where neither is set, a local master
+    (unit tests, a laptop) gets a fresh folder.  On a cluster one of them is
+    required, because a machine-local folder would be invisible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="millrace-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -76,15 +76,11 @@ def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 *
     """Shuffle and scan settings sized for an input of ``input_bytes`` on ``cores`` cores.
 
     The initial shuffle partition count gives each reduce task about
-    ``target_partition_bytes`` of input (at least two waves of tasks, at most
-    50,000 partitions, since each partition costs scheduling and a file per
-    written table).  Adaptive execution then coalesces small partitions toward
+    ``target_partition_bytes`` of input (at least two waves of tasks).  Adaptive execution then coalesces small partitions toward
     the advisory size and splits skewed ones, so the count is an upper bound
-    that keeps every task's share within executor memory.  For 100 TB on 1,000
-    executors of 8 cores this gives 50,000 partitions of about 2 GB input each
-    before the map-side aggregation shrinks them.
+    that keeps every task's share within executor memory.  For 100 TB this gives about 400,000 partitions.
     """
-    partitions = max(2 * cores, min(50_000, -(-input_bytes // target_partition_bytes)))
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),

@@ -6,6 +6,8 @@ whole-stage generated code; none of them calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,9 +28,24 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     So 00.900 to 01.100 counts one second, as a boundary-counting
     ``datediff('second', ...)`` does.  NULL if either side is NULL.
     """
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", F.date_trunc("second", s), F.date_trunc("second", e))
+    return F.floor(wall_micros(end) / 1_000_000) - F.floor(wall_micros(start) / 1_000_000)
+
+
+def wall_micros(time: str | Column) -> Column:
+    """Microseconds of a wall time since 1970-01-01 00:00, whatever the session's zone."""
+    col = F.col(time) if isinstance(time, str) else time
+    since = col.cast("timestamp_ntz") - wall_time(dt.datetime(1970, 1, 1))
+    days, hours, minutes, seconds = (F.extract(F.lit(part), since) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = (days.cast("long") * 24 + hours) * 60 + minutes
+    return whole * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def wall_time(value: dt.datetime) -> Column:
+    """A zone-less time as a literal.
+
+    ``F.lit`` would take it for a time of the machine's own zone and shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def event_timestamp(ts: str | Column) -> Column:

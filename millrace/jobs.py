@@ -20,7 +20,6 @@ from millrace.operators.history import snapshot_scd2
 from millrace.plans import lineage, monitoring, reports, run_analytics, runlog, shop
 from millrace.sources import sinks
 from millrace.sources.catalog import SOURCE_LOADED_AT, SOURCES, Tables, source_scan
-from millrace.sources.seeds import checked_broadcast
 
 # Default parameters of the parameterised jobs.
 FRESHNESS_NOW = dt.datetime(2027, 1, 10, 0, 0, 0)
@@ -108,7 +107,7 @@ def orders_enriched_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders with customer name, status display name and every historical tier."""
     t = Tables(spark, root)
     customers, orders = _staged(spark, root)
-    return shop.orders_enriched(orders, customers, checked_broadcast(t.status_codes), t.tier_history)
+    return shop.orders_enriched(orders, customers, t.status_codes, t.tier_history)
 
 
 def status_display_lookup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -22,14 +22,11 @@ from millrace.config import checkpoint_root
 COMPACT_EVERY = 8
 
 
-def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent",
-                       max_rounds: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """All ``(node, ancestor, depth)`` pairs reachable along one or more edges.
 
     ``edges`` has one row per edge ``child -> parent``; duplicates are ignored.
-    ``depth`` is the least number of edges on a path.  ``max_rounds`` bounds
-    the search depth for callers that want a horizon; by default the search
-    runs until no new pair appears.
+    ``depth`` is the least number of edges on a path.  The search runs until no new pair appears.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -43,7 +40,7 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
     seen = frontier.checkpoint()
     frontier = seen
     rounds = 1
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         step = (
             frontier.join(e, frontier["ancestor"] == e["_c"])
             .select("node", F.col("_p").alias("ancestor"), (F.col("depth") + 1).alias("depth"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import wall_time
 from millrace.operators.keyed import latest_per_key
 
 
@@ -23,7 +24,7 @@ def snapshot_scd2(history: DataFrame, extract: DataFrame, key: str, tracked: str
     Keys absent from the extract keep their open version.  Applying the same
     ``as_of`` again changes nothing.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_time(as_of)
     current = (
         latest_per_key(
             extract.where(F.col(extracted_at) <= as_of_col).select(key, tracked, extracted_at),

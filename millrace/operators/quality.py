@@ -13,18 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import wall_micros, wall_time
 from millrace.operators.skew import skew_aware_join
 
 
-def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Non-null key values seen in more than one row, with ``n_records``.
+def check_unique(df: DataFrame, columns: Sequence[str], nulls_equal: bool = False) -> DataFrame:
+    """Key values seen in more than one row, with ``n_records``.
 
-    A key with a NULL part is never reported.  The count combines map-side, so
+    A key with a NULL part is reported only with ``nulls_equal``, which takes
+    NULL for a value of its own, as the key of the execution log needs.  The count combines map-side, so
     a hot key costs one partial count per task, not a single huge group.
     """
     not_null = F.lit(True)
     for c in columns:
-        not_null = not_null & F.col(c).isNotNull()
+        not_null = not_null & (F.lit(nulls_equal) | F.col(c).isNotNull())
     return (
         df.where(not_null)
         .groupBy(*columns)
@@ -98,8 +100,7 @@ def source_freshness(tables: Sequence[tuple[str, DataFrame | None, str | None]],
         opted_out = spark.createDataFrame([(n,) for n in skipped], "source_table string").select(
             "source_table", F.lit(None).cast("timestamp_ntz").alias("max_loaded_at"))
         newest = newest.unionByName(opted_out)
-    now_col = F.lit(now).cast("timestamp_ntz")
-    age_micros = F.unix_micros(now_col.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))
+    age_micros = wall_micros(wall_time(now)) - wall_micros("max_loaded_at")
     warn_us = int(warn_after.total_seconds() * 1_000_000)
     error_us = int(error_after.total_seconds() * 1_000_000)
     status = (

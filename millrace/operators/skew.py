@@ -4,16 +4,15 @@ A shuffle join sends every row of a key to one task, so a key holding a third
 of the big side makes one task do a third of the work.  ``skew_aware_join``
 splits such keys explicitly:
 
-1. The hottest keys of the big side are found with a partial aggregate and a
-   top-k, so the hot list has at most ``max_hot_keys`` rows: a proven bound,
-   safe to broadcast.
+1. A key is hot if it has more rows than an even share of the big side for each
+   shuffle partition.  So there are fewer hot keys than partitions: a proven
+   bound, safe to broadcast.
 2. Each hot key gets ``ceil(rows / rows_per_task)`` salts.  Big-side rows of a
    hot key take a salt from a hash of the row (deterministic, so a retried task
    sends every row to the same place); other rows take salt 0.
 3. Small-side rows of a hot key are repeated once per salt; others once.
 4. The join runs on (key, salt), so a hot key is spread over many tasks.
 
-Keys beyond the top-k are left to adaptive execution's skew-join splitting.
 The result equals the plain join: each big-side row meets exactly the
 small-side rows of its key, once.
 """
@@ -23,22 +22,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 1000
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Up to ``max_hot_keys`` keys with more than ``rows_per_task`` rows, and their salt counts."""
+
+def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> DataFrame:
+    """The keys with more than ``rows_per_task`` rows, and their salt counts.
+
+    The default is an even share of all rows for each shuffle partition.
+    """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc()).limit(max_hot_keys)
-    return top.select(F.col(key).alias("_hot_key"),
-                      F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    share = F.lit(rows_per_task)
+    if rows_per_task is None:
+        share = counts.agg(F.sum("_n") / _partitions(df)).scalar()
+    return counts.where(F.col("_n") > share).select(
+        F.col(key).alias("_hot_key"), F.ceil(F.col("_n") / share).cast("int").alias("_salts"))
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                    extra: Column | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, salt_by: list[str] | None = None) -> DataFrame:
+                    extra: Column | None = None, rows_per_task: int | None = None,
+                    salt_by: list[str] | None = None) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key] [& extra], how)`` with hot keys salted.
 
     ``how`` is one of inner, left, left_semi, left_anti (the big side is kept
@@ -47,11 +51,12 @@ def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     the salt (all of them by default); naming only columns the caller reads
     anyway keeps the scan narrow.
     """
-    hot = F.broadcast(hot_keys(big, big_key, rows_per_task, max_hot_keys))
+    hot = F.broadcast(hot_keys(big, big_key, rows_per_task))
     tagged = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
+    salts = F.when(F.col(big_key).isNull(), _partitions(big)).otherwise(F.col("_salts"))
     salted_big = tagged.withColumn(
         "_salt",
-        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*(salt_by or big.columns)), F.col("_salts")))
+        F.when(salts.isNotNull(), F.pmod(F.xxhash64(*(salt_by or big.columns)), salts))
         .otherwise(F.lit(0).cast("long")),
     ).drop("_hot_key", "_salts")
     small_tagged = small.join(hot, F.col(small_key) == F.col("_hot_key"), "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import project_of
+from millrace.functions.columns import project_of, wall_time
 from millrace.plans.runlog import RunFacts, step_id
 
 
@@ -92,7 +92,7 @@ def model_runtime_forecast(facts: RunFacts, before: object | None = None, prior_
     ok = facts.results.where((F.col("status") == "success") & F.col("execution_time").isNotNull()
                              & F.col("started_at").isNotNull())
     if before is not None:
-        ok = ok.where(F.col("started_at") < F.lit(before).cast("timestamp_ntz"))
+        ok = ok.where(F.col("started_at") < wall_time(before))
     setup = facts.jobs.select(F.col("invocation_id").alias("_rid"), "warehouse", "threads")
     runs = ok.join(setup, F.col("invocation_id") == F.col("_rid")).select(
         project_of("unique_id").alias("project_name"), "model_name", "warehouse", "threads",
@@ -140,11 +140,11 @@ def run_failure_risk(facts: RunFacts, prior_strength: float = 400.0, before: obj
     """
     res = facts.results.where(F.col("started_at").isNotNull() & F.col("status").isin("success", "error"))
     if before is not None:
-        res = res.where(F.col("started_at") < F.lit(before).cast("timestamp_ntz"))
+        res = res.where(F.col("started_at") < wall_time(before))
     res = res.select(
         project_of("unique_id").alias("project_name"), "model_name", "invocation_id", "started_at", "status",
         F.coalesce(F.col("materialization"), F.lit("view")).alias("_mat"),
-        F.least(F.size("depends_on"), F.lit(5)).alias("_deps"),
+        F.size("depends_on").alias("_deps"),
         (F.col("status") == "error").cast("long").alias("_err"))
     keys = ["project_name", "model_name"]
     latest = F.struct("started_at", "invocation_id")

@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions.columns import wall_time
+from millrace.sources.sinks import is_complete
+
+# Stands for a quoted empty string while a file is read, to tell it from NULL.
+EMPTY = "\ue000empty\ue000"
+
 # How raw CSV files are written: comma-separated, one header line, NULL as an
 # empty unquoted field, quotes inside a value doubled, values kept verbatim.
 CSV_OPTIONS = {
@@ -25,7 +31,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -37,13 +42,15 @@ def read_csv_strict(spark: SparkSession, paths: str | list[str], schema: T.Struc
     """Read CSV files with ``schema``; any malformed line fails the read."""
     reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
     reader = reader.option("sep", delimiter).option("header", "true" if header else "false")
-    reader = reader.option("multiLine", "true").option("enforceSchema", "true")
-    return reader.csv(paths)
+    reader = reader.option("emptyValue", EMPTY).option("multiLine", "true").option("enforceSchema", "true")
+    rows = reader.csv(paths)
+    texts = {f.name: F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)) for f in schema.fields if f.dataType == T.StringType()}
+    return rows.withColumns(texts)
 
 
 def stamp_load_time(df: DataFrame, column: str, load_time: dt.datetime) -> DataFrame:
     """Fill the audit column a file load leaves out with the load time."""
-    return df.withColumn(column, F.lit(load_time).cast("timestamp_ntz"))
+    return df.withColumn(column, wall_time(load_time))
 
 
 def ingest_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType, table_path: str,
@@ -52,10 +59,12 @@ def ingest_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType
     """Append the rows of ``paths`` to the raw table at ``table_path``, stamped with ``load_time``.
 
     Returns the appended rows.  The whole load succeeds or nothing is written.
+    A load that failed may be repeated under its ``load_id``; one that succeeded may not.
     """
     load_id = load_id or uuid.uuid4().hex
     rows = stamp_load_time(read_csv_strict(spark, paths, schema), loaded_at_column, load_time)
     target = f"{table_path.rstrip('/')}/load={load_id}"
-    rows.write.mode("errorifexists").parquet(target)
+    # A failed load leaves a folder without rows and without the mark of success.
+    rows.write.mode("errorifexists" if is_complete(spark, target) else "append").parquet(target)
     return spark.read.schema(T.StructType([*schema.fields, T.StructField(loaded_at_column, T.TimestampNTZType())])
                              ).parquet(target)

@@ -3,25 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A seed broadcast to every task must stay small; beyond this many rows the
-# join falls back to a shuffle join chosen by the optimizer.
-SEED_BROADCAST_MAX_ROWS = 100_000
 
+def seed_lookup(df: DataFrame, seed: DataFrame, on: str | list[str]) -> DataFrame:
+    """Attach seed columns to ``df`` with a left join on ``on``; unmatched rows keep NULLs.
 
-def checked_broadcast(seed: DataFrame, max_rows: int = SEED_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``seed`` for broadcast only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows, so it costs little even on
-    a table that turns out to be large.
+    Spark broadcasts the seed if its measured size allows it.
     """
-    if seed.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(seed)
-    return seed
-
-
-def seed_lookup(df: DataFrame, seed: DataFrame, on: str | list[str]) -> DataFrame:
-    """Attach seed columns to ``df`` with a left join on ``on``, broadcasting
-    the seed when its size check passes; unmatched rows keep NULLs."""
-    return df.join(checked_broadcast(seed), on, "left")
+    return df.join(seed, on, "left")

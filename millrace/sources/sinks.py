@@ -24,18 +24,18 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize_ephemeral(df: DataFrame, step) -> DataFrame:
-    """An intermediate model inlined into its consumer: the step's plan is
-    folded into the caller's plan and nothing is stored or registered."""
-    return df.transform(step)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has finished."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath.suffix("/_SUCCESS"))
+
+
 def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
     fs, hpath = _fs(spark, table_path)
     if not fs.exists(hpath):

@@ -1,8 +1,12 @@
 """Hand-built inputs for the rules the samples rarely exercise."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas
@@ -326,7 +330,7 @@ def test_scale_conf_bounds():
     small = scale_conf(10 * 1024 ** 2, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = scale_conf(100 * 1024 ** 4, 8000)
-    assert huge["spark.sql.shuffle.partitions"] == "50000"
+    assert huge["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
 
 
 def test_merge_upsert_compares_versions_with_nulls_lowest(spark):
@@ -347,16 +351,71 @@ def test_undeclared_source_is_an_error(spark):
         source_scan(spark, "/nonexistent", "shop", "payments")
 
 
-def test_seed_is_broadcast_only_under_its_bound(spark):
-    from millrace.sources.seeds import checked_broadcast
+def test_every_hot_key_is_split_and_null_keys_are_spread(spark):
+    from millrace.operators.skew import hot_keys, skew_aware_join
 
-    seed = spark.range(0, 10).withColumnRenamed("id", "k")
-    facts = spark.range(0, 1000).withColumn("k", F.col("id") % 10)
+    big = spark.sql("SELECT CASE WHEN id % 3 = 0 THEN 1 WHEN id % 3 = 1 THEN NULL ELSE id END k, id v FROM range(3000)")
+    assert [r[0] for r in hot_keys(big, "k").collect()] == [1]
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "sk long, s string")
+    got = skew_aware_join(big, small, "k", "sk").select("k", "v", "s")
+    want = big.join(small, big.k == small.sk, "left").select("k", "v", "s")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
-    def plan(df):
-        return spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
-            df._jdf.queryExecution(), "simple")
 
-    small = facts.join(checked_broadcast(seed, max_rows=100), "k")
-    assert "BroadcastHashJoin" in plan(small)
-    assert checked_broadcast(seed, max_rows=5) is seed
+def test_dependency_count_is_not_clipped(spark):
+    from types import SimpleNamespace
+
+    from millrace.plans.run_analytics import run_failure_risk
+
+    results = spark.createDataFrame(
+        [("r", "model.p.m", "m", T0, "success", "table", [f"model.p.{i}" for i in range(12)])],
+        "invocation_id string, unique_id string, model_name string, started_at timestamp_ntz, status string, "
+        "materialization string, depends_on array<string>")
+    assert run_failure_risk(SimpleNamespace(results=results)).first().dependency_count == 12
+
+
+def test_unique_check_can_take_nulls_for_equal(spark):
+    from millrace.operators.quality import check_unique
+
+    rows = spark.createDataFrame([("run", None), ("run", None), ("run", "m")], "job string, model string")
+    assert check_unique(rows, ["job", "model"]).count() == 0
+    assert check_unique(rows, ["job", "model"], nulls_equal=True).first().n_records == 2
+
+
+def test_csv_keeps_empty_strings_and_a_failed_load_can_be_repeated(spark, tmp_path):
+    from millrace.sources.csv_ingest import ingest_csv
+
+    schema = "id long, status string, day date"
+    kind = spark.createDataFrame([], schema).schema
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text('id,status,day\n1,"",2026-01-02\n2,,2026-01-03\n')
+    table = str(tmp_path / "raw")
+    for line in ("1,a", "1,a,2026-01-02,x", "1,a,someday"):  # deliberately malformed
+        bad.write_text(f"id,status,day\n{line}\n")
+        with pytest.raises(Exception):
+            ingest_csv(spark, str(bad), kind, table, T0, load_id="one")
+    rows = ingest_csv(spark, str(good), kind, table, T0, load_id="one").orderBy("id").collect()
+    assert [(r.id, r.status, r._etl_loaded_at) for r in rows] == [(1, "", T0), (2, None, T0)]
+    with pytest.raises(Exception):
+        ingest_csv(spark, str(good), kind, table, T0, load_id="one")
+
+
+def test_times_do_not_depend_on_the_machine_or_session_zone():
+    code = """
+import datetime as dt
+from pyspark.sql import SparkSession
+from millrace.config import checkpoint_root
+from millrace.functions.columns import wall_time, whole_seconds_between
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.sql.session.timeZone", "America/New_York").getOrCreate())
+row = spark.range(1).select(
+    wall_time(dt.datetime(2026, 3, 8, 6)).cast("string"),
+    whole_seconds_between(wall_time(dt.datetime(2026, 3, 8, 1, 59, 59)), wall_time(dt.datetime(2026, 3, 8, 2, 30)))).first()
+checkpoint_root(spark)
+spark.range(3).checkpoint()
+print("RESULT", *row)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"TZ": "America/New_York", "PYTHONPATH": root},
+                          capture_output=True, text=True, timeout=120)
+    assert "RESULT 2026-03-08 06:00:00 1801" in done.stdout, done.stderr[-2000:]
