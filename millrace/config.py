@@ -48,15 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     (unit tests, a laptop) gets a fresh folder.  On a cluster one of them is
     required, because a machine-local folder would be invisible to other executors.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="millrace-")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not named and not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="millrace-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -72,6 +69,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a published table under the shared root: the same for every build, which adds a version.
+
+    It is the same in later sessions too if ``spark.checkpoint.dir`` names the root.
+    """
+    return f"{checkpoint_root(spark)}/millrace/tables/{name}"
+
+
 def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Shuffle and scan settings sized for an input of ``input_bytes`` on ``cores`` cores.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.config import work_dir
+from millrace.config import table_dir, work_dir
 from millrace.operators import quality
 from millrace.operators.history import snapshot_scd2
 from millrace.plans import lineage, monitoring, reports, run_analytics, runlog, shop
@@ -29,6 +29,9 @@ LOG_CUTOFF = dt.datetime(2026, 10, 1, 0, 0, 0)
 LINEAGE_PATTERN = "%orders%"
 RECENT_QUERIES = 100
 
+# Table that holds the execution log laid out for reports.
+CLUSTERED_LOG = "execution_log_clustered"
+
 
 # --- shop models -------------------------------------------------------------
 
@@ -70,7 +73,7 @@ def customer_mart_build(spark: SparkSession, root: str) -> DataFrame:
         shop.stg_customers(source_scan(spark, root, "shop", "customers")), "stg_customers")
     orders = sinks.materialize_view(
         shop.stg_orders(source_scan(spark, root, "shop", "orders")), "stg_orders")
-    return sinks.materialize_table(shop.dim_customers(customers, orders), work_dir(spark, "dim_customers"))
+    return sinks.materialize_table(shop.dim_customers(customers, orders), table_dir(spark, "dim_customers"))
 
 
 def payment_amounts_dollars_job(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +94,7 @@ def fct_orders_job(spark: SparkSession, root: str) -> DataFrame:
 def customer_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer metrics stored as a precomputed table."""
     return sinks.materialize_table(shop.customer_metrics(_fct_orders(spark, root)),
-                                   work_dir(spark, "customer_metrics"))
+                                   table_dir(spark, "customer_metrics"))
 
 
 def payments_mart_build(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +102,8 @@ def payments_mart_build(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     payments = sinks.materialize_view(shop.stg_payments(t.shop_payments), "stg_payments")
     orders = shop.current_orders(shop.stg_orders(t.shop_orders))
-    fct = sinks.materialize_table(shop.fct_orders(orders, payments), work_dir(spark, "fct_orders"))
-    return sinks.materialize_table(shop.customer_metrics(fct), work_dir(spark, "customer_metrics"))
+    fct = sinks.materialize_table(shop.fct_orders(orders, payments), table_dir(spark, "fct_orders"))
+    return sinks.materialize_table(shop.customer_metrics(fct), table_dir(spark, "customer_metrics"))
 
 
 def orders_enriched_job(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +250,7 @@ def tier_snapshot_scd2(spark: SparkSession, root: str, as_of: dt.datetime = TIER
     """The tier history after applying the extract as of ``as_of``, stored as a new version."""
     t = Tables(spark, root)
     history = snapshot_scd2(t.tier_history, t.customer_tiers, "customer_id", "tier", "extracted_at", as_of)
-    return sinks.materialize_table(history, work_dir(spark, "tier_history"))
+    return sinks.materialize_table(history, table_dir(spark, "tier_history"))
 
 
 # --- execution log ------------------------------------------------------------------
@@ -262,7 +265,7 @@ def run_facts(spark: SparkSession, root: str) -> runlog.RunFacts:
 def build_log(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the execution log; return the stored rows (all columns)."""
     log = runlog.execution_log(run_facts(spark, root))
-    return sinks.materialize_table(log, work_dir(spark, "execution_log"))
+    return sinks.materialize_table(log, table_dir(spark, "execution_log"))
 
 
 def execution_log_build(spark: SparkSession, root: str) -> DataFrame:
@@ -276,13 +279,23 @@ def clustered_log_write(spark: SparkSession, root: str) -> DataFrame:
     range partitioning samples its input, and sampling stored Parquet is far
     cheaper than recomputing the log's joins.  The run date of every record
     (its run's start date) is computed while the log is built, so the layout
-    needs no extra join.
+    needs no extra join.  The table keeps the nested columns, so reports can
+    read it through ``stored_log``.
     """
-    flat = runlog.execution_log(run_facts(spark, root)).select(*runlog.LOG_COLUMNS, "run_date")
-    log = sinks.materialize_table(flat, work_dir(spark, "execution_log_flat"))
-    path = sinks.clustered_write(log, work_dir(spark, "execution_log_clustered"), "run_date",
+    path = sinks.clustered_write(build_log(spark, root), table_dir(spark, CLUSTERED_LOG), "run_date",
                                  ["process_step_id", "record_type", "model_name"])
-    return spark.read.parquet(path).select(*runlog.LOG_COLUMNS)
+    return runlog.flat_log(spark.read.parquet(path))
+
+
+def stored_log(spark: SparkSession, job: str | None = None, model: str | None = None) -> DataFrame:
+    """The newest log that ``clustered_log_write`` stored, or its records of one job or model.
+
+    Every report of ``plans.reports`` that takes a log takes this one.
+    """
+    log = sinks.read_latest(spark, table_dir(spark, CLUSTERED_LOG))
+    if log is None:
+        raise FileNotFoundError("no log is stored yet: run clustered_log_write first")
+    return runlog.select_records(log, job, model)
 
 
 def log_job_start(spark: SparkSession, root: str) -> DataFrame:

@@ -545,6 +545,18 @@ def execution_log(facts: RunFacts, metrics: DataFrame | None = None) -> DataFram
     return finish(models, False).unionByName(finish(jobs, True))
 
 
+def select_records(log: DataFrame, job: str | None = None, model: str | None = None) -> DataFrame:
+    """The records of one job (its ``process_step_id``), of one model, or of both; all without either.
+
+    On a stored log both are filters of the scan.
+    """
+    if job is not None:
+        log = log.where(F.col("process_step_id") == job)
+    if model is not None:
+        log = log.where(F.col("model_name") == model)
+    return log
+
+
 def flat_log(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS)
 
@@ -778,12 +790,14 @@ def advance_log(existing: DataFrame, batch: RunFacts, metrics: DataFrame | None
     A batch carries every fact of the runs it mentions (new runs, and repeated
     deliveries of runs that were still open), so the batch's record of a key
     is that key's full current state: it replaces the stored record, new keys
-    are added and all other records stay.  Keys compare null-safely.
+    are added and all other records stay.  Keys compare null-safely.  Columns that
+    the stored log lacks, as one brought up by ``log_migrate`` does, are NULL in its records.
     """
     from millrace.operators.keyed import merge_upsert
 
     fresh = execution_log(batch, metrics)
-    return merge_upsert(existing.select(*fresh.columns), fresh, LOG_KEY)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in fresh.schema if f.name not in existing.columns}
+    return merge_upsert(existing.withColumns(missing).select(*fresh.columns), fresh, LOG_KEY)
 
 
 # ---------------------------------------------------------------------------

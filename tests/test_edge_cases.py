@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from millrace import schemas
+from millrace import jobs, schemas
+from millrace.config import table_dir
 from millrace.functions.columns import (
     cents_to_dollars, clean_error_message, execution_type, whole_seconds_between,
 )
@@ -18,6 +19,8 @@ from millrace.operators.graph import transitive_closure
 from millrace.operators.history import snapshot_scd2
 from millrace.operators.keyed import latest_per_key, merge_upsert
 from millrace.plans import reports, runlog, shop
+from millrace.sources import sinks
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -197,6 +200,41 @@ def test_log_migrate_is_idempotent(spark):
     assert once.columns == runlog.LOG_COLUMNS
 
 
+def test_migrated_log_can_be_advanced(spark):
+    # Made-up log of an older layout that mixes MODEL records with records that have no type.
+    old = spark.createDataFrame([("JOB_a", None, "x", "SUCCESS"), ("JOB_a", "MODEL", "m", "FAILED")],
+                                "process_step_id string, record_type string, model_name string, execution_status_name string")
+    batch = jobs.run_facts(spark, data_dir("sf0.001"))
+    fresh = runlog.execution_log(batch).count()
+    advanced = runlog.advance_log(runlog.log_migrate(old), batch)
+    assert advanced.count() == fresh + 2
+    kept = advanced.where("process_step_id = 'JOB_a'").collect()
+    assert {(r.record_type, r.model_name, r.execution_status_name) for r in kept} == {
+        ("JOB", None, "SUCCESS"), ("MODEL", "m", "FAILED")}
+
+
+def test_stored_log_serves_reports_for_one_job_or_model(spark):
+    root = data_dir("sf0.001")
+    jobs.clustered_log_write(spark, root)
+    whole = jobs.job_models(spark, root).collect()
+    assert sorted(map(str, reports.job_models(jobs.stored_log(spark)).collect())) == sorted(map(str, whole))
+    one = whole[0]
+    of_job = reports.job_models(jobs.stored_log(spark, job=one.process_step_id)).collect()
+    assert of_job == [r for r in whole if r.process_step_id == one.process_step_id]
+    of_model = reports.job_models(jobs.stored_log(spark, model=one.model_name)).collect()
+    assert len(of_model) == sum(r.model_name == one.model_name for r in whole)
+
+
+def test_each_build_adds_a_version_to_the_same_table(spark):
+    root, folder = data_dir("sf0.001"), table_dir(spark, "dim_customers")
+    first = jobs.customer_mart_build(spark, root)
+    before = sinks.latest_version_path(spark, folder)
+    second = jobs.customer_mart_build(spark, root)
+    after = sinks.latest_version_path(spark, folder)
+    assert before < after
+    assert first.count() == second.count() == sinks.read_latest(spark, folder).count()
+
+
 def test_upsert_keeps_newest_version_and_is_idempotent(spark):
     target = shop.current_orders(shop.stg_orders(_orders(spark, [
         (1, 5, dt.date(2025, 1, 1), "shipped", T0 + dt.timedelta(days=2)),

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from millrace import jobs
+from millrace.plans import reports
 from tests.conftest import data_dir
 
 JOBS = [
@@ -49,3 +50,9 @@ def test_scans_are_pruned_and_filtered(spark):
     text = plan_text(spark, jobs.dependency_map(spark, data_dir("sf0.001")))
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", text).group(1)
     assert "message" not in schema and "row_count" not in schema and "depends_on" in schema
+
+
+def test_a_stored_log_is_filtered_in_the_scan(spark):
+    jobs.clustered_log_write(spark, data_dir("sf0.001"))
+    text = plan_text(spark, reports.job_records(jobs.stored_log(spark, job="JOB_x")))
+    assert "EqualTo(process_step_id,JOB_x)" in text
