@@ -2,9 +2,8 @@
 
 Texts are reduced to templates: numbers, the units after them and capitalised
 words become typed placeholders.  Windows of ``WIDTH`` template words are hashed and joined
-with those of the benchmark.  A first pass over the corpus takes every ``STRIDE``th
-window, which meets every copied stretch of ``WIDTH + STRIDE - 1`` words; documents that it
-finds are then compared at every word.
+with those of the benchmark.  A first pass over the corpus finds the documents that
+share a window; only these are then compared in full.
 
 A match of templates alone may be chance.  The values behind the placeholders tell:
 in a copied or re-parameterised question each value of the benchmark is replaced
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDTH, STRIDE = 6, 4
+WIDTH = 6
 #: Words of a question that must be found in a document, or all of a shorter one.
 LEAST_WORDS = 13
 #: Benchmark windows that may be broadcast (16 bytes each); beyond them Spark shuffles both sides.
@@ -73,9 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     words = docs.select("doc_id", _template(_plain(F.col("text"))).alias("words")).where(F.size("words") >= WIDTH)
     last = F.size("words") - WIDTH + 1
-    sampled = F.transform(F.sequence(F.lit(1), last, F.lit(STRIDE)), lambda i: _window(F.col("words"), i))
-    sampled = F.array_append(sampled, _window(F.col("words"), last))
-    suspects = words.select("doc_id", F.explode(sampled).alias("hash")).join(bounded(hashes), "hash", "left_semi").select("doc_id").distinct()
+    hashed = F.transform(F.sequence(F.lit(1), last), lambda i: _window(F.col("words"), i))
+    suspects = words.select("doc_id", F.explode(hashed).alias("hash")).join(bounded(hashes), "hash", "left_semi").select("doc_id").distinct()
 
     found = _windows(docs.join(suspects, "doc_id").distinct(), "doc_id").join(bounded(items), "hash")
     slots = F.filter(F.arrays_zip("item_valued", "valued"), lambda x: x["valued"].startswith("#"))
