@@ -1,7 +1,8 @@
 """Benchmark questions in a corpus, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, the units after them and capitalised
-words become typed placeholders.  Windows of ``WIDTH`` template words are hashed and joined
+words become typed placeholders.  A second, folded template is lower-cased first and
+keeps names as words; it finds copies in other letter case.  Windows of ``WIDTH`` template words are hashed and joined
 with those of the benchmark.  A first pass over the corpus finds the documents that
 share a window; only these are then compared in full.
 
@@ -30,10 +31,15 @@ def _plain(text: Column) -> Column:
     return F.translate(text, PUNCTUATION, " " * len(PUNCTUATION))
 
 
-def _template(text: Column, value: str = "") -> Column:
+def _template(text: Column, value: str = "", folded: bool = False) -> Column:
     """The words of a text's template; with ``:$0`` as ``value``, each placeholder is followed by what it stands for."""
-    for pattern, placeholder in ((UNITS, "#u"), (NUMBER, "#n"), (NAME, "#p")):
+    text = F.lower(text) if folded else text
+    for pattern, placeholder in ((UNITS, "#u"), (NUMBER, "#n"), (NAME, "#p"))[: 2 if folded else 3]:
         text = F.regexp_replace(text, pattern, placeholder + value)
+    return _words(text)
+
+
+def _words(text: Column) -> Column:
     return F.split(F.trim(F.lower(text)), " +")
 
 
@@ -41,15 +47,28 @@ def _window(words: Column, at: Column) -> Column:
     return F.xxhash64(F.slice(words, at, WIDTH))
 
 
+def _folded_window(words: Column, exact: Column, at: Column) -> Column:
+    """A window of the folded template, or of the exact words where placeholders are more than half of it."""
+    others = F.array_remove(F.array_remove(F.slice(words, at, WIDTH), "#n"), "#u")
+    return F.when(F.size(others) < WIDTH - WIDTH // 2, _window(exact, at)).otherwise(_window(words, at))
+
+
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every window of some texts: its hash, its place, and its words with the values behind placeholders."""
-    texts = texts.select(key, _template(_plain(F.col("text")), ":$0").alias("valued")).where(F.size("valued") >= WIDTH)
+    """Every window of some texts: its template, hash and place, and its words with the values behind placeholders."""
+    plain = _plain(F.col("text"))
+    kinds = [F.struct(F.lit(x).alias("folded"), _template(plain, ":$0", x).alias("valued")) for x in (False, True)]
+    texts = texts.select(key, F.explode(F.array(*kinds)).alias("kind")).select(key, "kind.*").where(F.size("valued") >= WIDTH)
     texts = texts.withColumn("words", F.transform("valued", lambda x: F.substring_index(x, ":", 1)))
+    texts = texts.withColumn("exact", F.transform("valued", lambda x: F.regexp_replace(x, "#[nu]:", "")))
+    hashed = lambda i: F.when(F.col("folded"), _folded_window(F.col("words"), F.col("exact"), i)).otherwise(_window(F.col("words"), i))
     places = F.sequence(F.lit(0), F.size("words") - WIDTH)
-    windows = F.transform(
-        places, lambda i: F.struct(i.alias("at"), _window(F.col("words"), i + 1).alias("hash"), F.slice("valued", i + 1, WIDTH).alias("valued"))
-    )
-    return texts.select(key, F.explode(windows).alias("window")).select(key, "window.*")
+    windows = F.transform(places, lambda i: F.struct(i.alias("at"), hashed(i + 1).alias("hash"), F.slice("valued", i + 1, WIDTH).alias("valued")))
+    return texts.select(key, "folded", F.explode(windows).alias("window")).select(key, "folded", "window.*")
+
+
+def _covered(places: Column) -> Column:
+    """The number of words under the windows at some lists of places."""
+    return F.size(F.array_distinct(F.flatten(F.transform(F.flatten(places), lambda i: F.sequence(i, i + WIDTH - 1))))).cast("long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -58,28 +77,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id``, ``n_words`` of the item found in the document,
     ``item_words``, and ``verbatim``: whether all values are the benchmark's own.
     An item counts as found from ``LEAST_WORDS`` words on, or whole if it is
-    shorter.  Items of fewer than ``WIDTH`` words can't be told from ordinary
+    shorter; with other names, up to its last window that is not mostly placeholders.  Items of fewer than ``WIDTH`` words can't be told from ordinary
     phrases and are not looked for.  Rows with a NULL id or text have no leaks;
     repeated rows change nothing.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     items = _windows(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct(), "item_id")
-    items = items.where(F.size(F.filter("valued", lambda x: x.startswith("#"))) <= WIDTH // 2)
-    items = items.select("item_id", "hash", F.col("at").alias("item_at"), F.col("valued").alias("item_valued"))
+    items = items.where(F.col("folded") | (F.size(F.filter("valued", lambda x: x.startswith("#"))) <= WIDTH // 2))
+    items = items.select("item_id", "folded", "hash", F.col("at").alias("item_at"), F.col("valued").alias("item_valued"))
     hashes = items.select("hash").distinct()
     small = items.count() <= BROADCAST_WINDOWS
     bounded = F.broadcast if small else (lambda x: x)
 
-    words = docs.select("doc_id", _template(_plain(F.col("text"))).alias("words")).where(F.size("words") >= WIDTH)
-    last = F.size("words") - WIDTH + 1
-    hashed = F.transform(F.sequence(F.lit(1), last), lambda i: _window(F.col("words"), i))
-    suspects = words.select("doc_id", F.explode(hashed).alias("hash")).join(bounded(hashes), "hash", "left_semi").select("doc_id").distinct()
+    plain = _plain(F.col("text"))
+    words = docs.select("doc_id", _template(plain).alias("words"), _template(plain, folded=True).alias("folded"), _words(plain).alias("exact"))
+    places = F.sequence(F.lit(1), F.size("words") - WIDTH + 1)
+    hashed = F.concat(
+        F.transform(places, lambda i: _window(F.col("words"), i)),
+        F.transform(places, lambda i: _folded_window(F.col("folded"), F.col("exact"), i)),
+    )
+    hashed = words.select("doc_id", F.explode(F.when(F.size("words") >= WIDTH, hashed)).alias("hash"))
+    suspects = hashed.join(bounded(hashes), "hash", "left_semi").select("doc_id").distinct()
 
-    found = _windows(docs.join(suspects, "doc_id").distinct(), "doc_id").join(bounded(items), "hash")
+    found = _windows(docs.join(suspects, "doc_id").distinct(), "doc_id").join(bounded(items), ["hash", "folded"])
     slots = F.filter(F.arrays_zip("item_valued", "valued"), lambda x: x["valued"].startswith("#"))
     pairs = F.explode_outer(slots).alias("pair")
-    runs = found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs)
-    runs = runs.groupBy("doc_id", "item_id", "shift").agg(
+    runs = found.select("doc_id", "item_id", "folded", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs)
+    runs = runs.groupBy("doc_id", "item_id", "folded", "shift").agg(
         F.collect_set("item_at").alias("places"),
         F.count_distinct("pair").alias("pairs"),
         F.count_distinct("pair.item_valued").alias("theirs"),
@@ -88,10 +112,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     # One value in five may break the rule, for slips within a copy.
     steady = runs.where("5 * (2 * pairs - theirs - own) <= 2 * pairs")
-    covered = F.size(F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("places")), lambda i: F.sequence(i, i + WIDTH - 1)))))
-    totals = items.groupBy("item_id").agg((F.max("item_at") + WIDTH).alias("item_words"))
-    leaks = steady.groupBy("doc_id", "item_id").agg(covered.cast("long").alias("n_words"), F.bool_and("verbatim").alias("verbatim"))
-    leaks = leaks.join(totals, "item_id").where(F.col("n_words") >= F.least(F.lit(LEAST_WORDS), "item_words"))
+    last = F.when(~F.col("folded"), F.col("item_at"))
+    totals = items.groupBy("item_id").agg((F.max("item_at") + WIDTH).alias("item_words"), (F.max(last) + WIDTH).alias("template_words"))
+    leaks = steady.groupBy("doc_id", "item_id").agg(
+        _covered(F.collect_list("places")).alias("n_words"),
+        _covered(F.collect_list(F.when(~F.col("folded"), F.col("places")))).alias("n_template"),
+        F.bool_and("verbatim").alias("verbatim"),
+    )
+    enough = (F.col("n_words") >= F.least(F.lit(LEAST_WORDS), "item_words")) | (F.col("n_template") >= F.least(F.lit(LEAST_WORDS), "template_words"))
+    leaks = leaks.join(totals, "item_id").where(enough)
     return leaks.select("doc_id", "item_id", "n_words", F.col("item_words").cast("long"), "verbatim")
 
 
