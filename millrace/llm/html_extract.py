@@ -24,6 +24,8 @@ from millrace.llm.words import in_slices
 
 #: A container is a template's if it is on this many different pages of a host and this share of them.
 LEAST_PAGES, LEAST_SHARE = 4, 0.2
+#: On so many different pages it is a template's whatever the share, so that large hosts lose theirs too.
+MANY_PAGES = 20
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -174,7 +176,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     held = held.select("host", "page", F.xxhash64("container.text").alias("hash")).distinct()
     counts = held.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(f"pages >= {LEAST_PAGES}")
     totals = read.where("host != ''").select("host", F.xxhash64("blocks").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("total"))
-    template = counts.join(totals, "host").where(f"pages >= {LEAST_SHARE} * total").select("host", "hash")
+    template = counts.join(totals, "host").where(f"pages >= {MANY_PAGES} OR pages >= {LEAST_SHARE} * total").select("host", "hash")
 
     spans = read.where("size(containers) > 0").select("page_id", "host", F.xxhash64("blocks").alias("page"), F.explode("containers").alias("container"))
     spans = spans.withColumn("hash", F.xxhash64("container.text")).join(template, ["host", "hash"])
