@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.config import work_dir
-from millrace.llm import bpe, decontamination, html_extract, line_dedup, ngram_join, substring_dedup, token_records, toxicity, url_filter, vector_search
+from millrace.llm import alignment, bpe, decontamination, filter_audit, html_extract, line_dedup, ngram_join, quality_ranking
+from millrace.llm import substring_dedup, token_records, toxicity, url_filter, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +97,32 @@ def token_file_positions(spark: SparkSession, folder: str) -> DataFrame:
     shards = work_dir(spark, "token_records")
     token_records.write_token_records(_table(spark, folder, "documents"), shards, _tokenizer_file("byte_bpe_50k.json"), 2)
     return token_records.token_positions(token_records.index_token_records(spark, shards, f"{shards}-index"))
+
+
+#: Filters on whole texts, by what a text fails them for, and the one for repeats of an earlier text.
+TEXT_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_chars",
+    "D": "n_symbols > 0",
+}
+REPEAT_FILTER = "E"
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), TEXT_FILTERS, REPEAT_FILTER)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every text for quality, with a ranking that a fifth of the labelled documents is held out from."""
+    docs, fold = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5
+    model = quality_ranking.train_from_tables(docs, _table(spark, folder, "labels").where(fold != 0), 0.3)
+    scored = quality_ranking.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model relate in every text."""
+    aligned = alignment.align_tokenizers(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"), _tokenizer_file("piece_bpe_32k.model"))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
