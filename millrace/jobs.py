@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from millrace.config import table_dir, work_dir
 from millrace.operators import quality
-from millrace.operators.history import snapshot_scd2
-from millrace.plans import lineage, monitoring, reports, run_analytics, runlog, shop
+from millrace.operators.history import delivered_history, snapshot_scd2
+from millrace.plans import lineage, monitoring, project, reports, run_analytics, runlog, shop
 from millrace.sources import sinks
 from millrace.sources.catalog import SOURCE_LOADED_AT, SOURCES, Tables, source_scan
+from millrace.sources.keyed_table import KeyedTable
 
 # Default parameters of the parameterised jobs.
 FRESHNESS_NOW = dt.datetime(2027, 1, 10, 0, 0, 0)
@@ -106,6 +107,29 @@ def payments_mart_build(spark: SparkSession, root: str) -> DataFrame:
     return sinks.materialize_table(shop.customer_metrics(fct), table_dir(spark, "customer_metrics"))
 
 
+def log_table(spark: SparkSession) -> KeyedTable:
+    """The stored execution log."""
+    return KeyedTable(spark, table_dir(spark, "execution_log"), runlog.LOG_KEY)
+
+
+def shop_project_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the whole shop project, add the run to the stored execution log and return its records."""
+    t = Tables(spark, root)
+    sources = {name: getattr(t, name) for name in ("shop_customers", "shop_orders", "shop_payments")}
+    run_id, facts = project.run_project(spark, "shop", sources, project.SHOP_PROJECT)
+    return project.run_records(log_table(spark).upsert(runlog.execution_log(facts)), run_id)
+
+
+def payments_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What was paid per order beside what the order fact counts."""
+    return shop.payments_reconciliation(_fct_orders(spark, root), shop.stg_payments(Tables(spark, root).shop_payments))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by the month of their first order, and how many order again in later months."""
+    return shop.customer_cohort_retention(shop.current_orders(shop.stg_orders(Tables(spark, root).shop_orders)))
+
+
 def orders_enriched_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders with customer name, status display name and every historical tier."""
     t = Tables(spark, root)
@@ -213,6 +237,23 @@ def shop_data_tests(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(counts)
 
 
+def orders_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Split delivered orders into a clean and a quarantine table; return the rows of both.
+
+    The tests run once: tagged rows are stored by outcome, and each table takes its part.
+    """
+    customers, orders = _staged(spark, root)
+    tagged, folder = shop.orders_quality_gate(orders, customers), work_dir(spark, "orders_quality_gate")
+    tagged.write.partitionBy("accepted").parquet(folder)
+    tagged = spark.read.schema(tagged.schema).parquet(folder)
+    clean = sinks.materialize_table(tagged.where("accepted").select(*orders.columns), table_dir(spark, "orders_clean"))
+    rejected = sinks.materialize_table(
+        tagged.where("NOT accepted").select(*orders.columns, "failed_tests"), table_dir(spark, "orders_quarantine"))
+    none = F.array().cast("array<string>")
+    return clean.select("*", F.lit(True).alias("accepted"), none.alias("failed_tests")).unionByName(
+        rejected.withColumn("accepted", F.lit(False)))
+
+
 def source_freshness(spark: SparkSession, root: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
     """Staleness of each shop source against its warn and error limits."""
     names = {("shop", "orders"): "orders", ("payments", "payment"): "payments", ("shop", "customers"): "customers"}
@@ -238,12 +279,16 @@ def merge_orders(batch: DataFrame, table_path: str, full_refresh: bool = False)
     """Merge a batch of staged order rows into the current-state orders table.
 
     The batch is reduced to one winner per order_id, then merged with the
-    stored rows by the version rule, and the result is written as a new
-    version; ``full_refresh`` rebuilds the table from the batch alone.
+    stored rows by the version rule, which rewrites the buckets that hold them;
+    ``full_refresh`` rebuilds the table from the batch alone.
     """
-    staged = batch.where(F.col("order_id").isNotNull())
-    return sinks.materialize_incremental(
-        batch.sparkSession, table_path, staged, ["order_id"], shop.ORDER_VERSION_ORDER, full_refresh)
+    staged, table = batch.where(F.col("order_id").isNotNull()), KeyedTable(batch.sparkSession, table_path, ["order_id"])
+    return (table.replace if full_refresh else table.upsert)(staged, shop.ORDER_VERSION_ORDER)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """The type 2 history of every order's status, from all versions ever delivered."""
+    return delivered_history(shop.stg_orders(Tables(spark, root).shop_orders), "order_id", "order_status", "_etl_loaded_at")
 
 
 def tier_snapshot_scd2(spark: SparkSession, root: str, as_of: dt.datetime = TIER_AS_OF) -> DataFrame:
@@ -264,8 +309,7 @@ def run_facts(spark: SparkSession, root: str) -> runlog.RunFacts:
 
 def build_log(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the execution log; return the stored rows (all columns)."""
-    log = runlog.execution_log(run_facts(spark, root))
-    return sinks.materialize_table(log, table_dir(spark, "execution_log"))
+    return log_table(spark).replace(runlog.execution_log(run_facts(spark, root)))
 
 
 def execution_log_build(spark: SparkSession, root: str) -> DataFrame:
@@ -298,6 +342,13 @@ def stored_log(spark: SparkSession, job: str | None = None, model: str | None =
     return runlog.select_records(log, job, model)
 
 
+def log_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one JSON document per log record, and return the timeline events that the documents hold."""
+    log, folder = _log(spark, root), work_dir(spark, "log_json_export")
+    log.write.json(folder)
+    return reports.exported_events(spark.read.schema(log.schema).json(folder))
+
+
 def log_job_start(spark: SparkSession, root: str) -> DataFrame:
     """JOB records as opened at run start."""
     return runlog.log_job_start(run_facts(spark, root).jobs)
@@ -538,6 +589,23 @@ def skip_root_cause(spark: SparkSession, root: str) -> DataFrame:
     return lineage.skip_root_cause(results, lineage.upstream_lineage(results))
 
 
+def run_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """The chain of dependent models that bounds each finished run's duration."""
+    facts = run_facts(spark, root)
+    return lineage.run_critical_path(facts.jobs, facts.results)
+
+
+def project_catalog(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    """Every node with its type, its degree in the lineage and its last good build on ``target``."""
+    facts = run_facts(spark, root)
+    return lineage.project_catalog(facts.jobs, facts.results, target)
+
+
+def model_row_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every successful build beside those of the relation's build before."""
+    return run_analytics.model_row_count_changes(run_facts(spark, root).results)
+
+
 def model_runtime_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Runs and approximate median and 95th-percentile runtime per model."""
     return run_analytics.model_runtime_percentiles(run_facts(spark, root).results)

@@ -1,10 +1,10 @@
-"""Type 2 history: apply a snapshot of current values to a table of versions."""
+"""Type 2 history: from a snapshot of current values, or from all values ever delivered."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import wall_time
@@ -49,3 +49,19 @@ def snapshot_scd2(history: DataFrame, extract: DataFrame, key: str, tracked: str
         F.lit(None).cast("timestamp_ntz").alias(valid_to),
     )
     return kept.unionByName(opened).select(*history.columns)
+
+
+def delivered_history(deliveries: DataFrame, key: str, tracked: str, delivered_at: str) -> DataFrame:
+    """The versions that a sequence of deliveries makes: ``key``, ``tracked``, ``valid_from``, ``valid_to``.
+
+    A delivery opens a version if it is the key's first or its value differs from the
+    delivery before, NULL equal to NULL; a value that comes back is a new version.
+    Deliveries of one key at the same time count as one, with the greatest value.
+    Rows without a key or a time are left out.
+    """
+    known = deliveries.where(F.col(key).isNotNull() & F.col(delivered_at).isNotNull())
+    once = known.groupBy(key, F.col(delivered_at).alias("valid_from")).agg(F.max(tracked).alias(tracked))
+    ordered = Window.partitionBy(key).orderBy("valid_from")
+    opens = (F.row_number().over(ordered) == 1) | ~F.col(tracked).eqNullSafe(F.lag(tracked).over(ordered))
+    opened = once.withColumn("_opens", opens).where("_opens")
+    return opened.select(key, tracked, "valid_from", F.lead("valid_from").over(ordered).alias("valid_to"))

@@ -33,10 +33,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order_by: Sequence[str | Column] | None = None) -> DataFrame:
-    """Upsert ``batch`` into ``target`` on ``keys`` (NULL keys equal NULL).
+    """``merge_winners`` for a batch that, with ``order_by``, may hold a key several times."""
+    return merge_winners(target, latest_per_key(batch, keys, order_by) if order_by else batch, keys, order_by)
 
-    With ``order_by`` the batch is first reduced to one winner per key, then
-    a single full outer join pairs each target row with its key's batch row
+
+def merge_winners(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                  order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """Upsert ``batch``, which holds each key once, into ``target`` on ``keys`` (NULL keys equal NULL).
+
+    With ``order_by`` a single full outer join pairs each target row with its key's batch row
     and keeps the greater ``order_by`` tuple (the target on ties), so late or
     repeated rows never overwrite a newer version and the target is shuffled
     once.  Without ``order_by`` a batch row always replaces the target row,
@@ -56,7 +61,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
         )
 
     t = side(target, "t")
-    b = side(latest_per_key(batch, keys, order_by), "b")
+    b = side(batch, "b")
     cond = None
     for i in range(len(keys)):
         eq = F.col(f"_tk{i}").eqNullSafe(F.col(f"_bk{i}"))

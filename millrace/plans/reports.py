@@ -85,6 +85,14 @@ def model_timeline(log: DataFrame) -> DataFrame:
     ).orderBy("process_step_id", "model_name", "step_number")
 
 
+def exported_events(documents: DataFrame) -> DataFrame:
+    """The timeline events of exported log documents, with the metrics of completed models and the error of failed ones."""
+    events = documents.select("process_step_id", "record_type", "model_name", "error_message", F.inline("step_execution_obj.execution_timeline"))
+    return events.select(
+        "process_step_id", "record_type", "model_name", "step_number", "timestamp", "level", "step_type", "title", "query_id", "metrics",
+        F.when(F.col("step_type") == "MODEL_FAILED", F.col("error_message")).alias("error_message"))
+
+
 def failed_models(log: DataFrame) -> DataFrame:
     """FAILED MODEL records of all jobs, newest first."""
     return _models(log).where(F.col("execution_status_name") == "FAILED").select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import project_of, wall_time
+from millrace.operators.ordered import previous_value
 from millrace.plans.runlog import RunFacts, step_id
 
 
@@ -164,7 +165,34 @@ def run_failure_risk(facts: RunFacts, prior_strength: float = 400.0, before: obj
     )
 
 
-# DuckDB statement that states the same result over the raw run facts.
+def model_row_count_changes(results: DataFrame) -> DataFrame:
+    """For every successful build of a relation: its rows, and those of the build before.
+
+    Builds are compared in order of their start, whichever run they belong to.
+    """
+    relation = ["database", "schema", "identifier"]
+    builds = results.where("status = 'success' AND started_at IS NOT NULL AND row_count IS NOT NULL").select(
+        *relation, "started_at", "invocation_id", "unique_id", F.col("row_count").alias("rows_after"))
+    day = F.date_trunc("day", F.col("started_at")).cast("timestamp_ntz")
+    compared = previous_value(builds, relation, ["started_at", "invocation_id", "unique_id"], "rows_after", day, "rows_before")
+    return compared.select(
+        step_id().alias("process_step_id"), "unique_id", F.concat_ws(".", *relation).alias("relation_name"), "started_at",
+        "rows_before", "rows_after", (F.col("rows_after") - F.col("rows_before")).alias("row_change"))
+
+
+# DuckDB statements that state the same results over the raw run facts.
+MODEL_ROW_COUNT_CHANGES_SQL = """
+WITH builds AS (
+  SELECT DISTINCT ON (invocation_id, unique_id) *, concat_ws('.', database, schema, identifier) AS relation_name FROM run_models
+  WHERE status = 'success' AND started_at IS NOT NULL AND row_count IS NOT NULL),
+compared AS (
+  SELECT *, lag(row_count) OVER (PARTITION BY database, schema, identifier ORDER BY started_at, invocation_id, unique_id) AS rows_before
+  FROM builds)
+SELECT 'JOB_' || invocation_id AS process_step_id, unique_id, relation_name, started_at, rows_before, row_count AS rows_after,
+       row_count - rows_before AS row_change
+FROM compared
+"""
+
 MODEL_RUN_STATS_SQL = """
 WITH res AS (SELECT DISTINCT ON (invocation_id, unique_id) * FROM run_models)
 SELECT split_part(unique_id, '.', 2) AS project_name, model_name, count(*) AS results,

@@ -283,6 +283,7 @@ def _model_events(df: DataFrame) -> Column:
         ).alias("content"),
         F.col("query_id_start").alias("query_id"),
         F.lit(None).cast(schemas.QUERY_RESULT).alias("query_result"),
+        F.lit(None).cast(schemas.ROW_METRICS).alias("metrics"),
     )
     complete = F.struct(
         F.lit(2).alias("step_number"),
@@ -301,6 +302,7 @@ def _model_events(df: DataFrame) -> Column:
             F.col("row_count").alias("rows_in_destination"),
             F.lit("SUCCESS").alias("execution_status"),
         ).alias("query_result"),
+        F.struct(F.col("row_count").alias("rows_total"), *[F.col(c) for c in COUNTERS]).alias("metrics"),
     )
     failed = F.struct(
         F.lit(2).alias("step_number"),
@@ -315,6 +317,7 @@ def _model_events(df: DataFrame) -> Column:
         ).alias("content"),
         F.lit(None).cast("string").alias("query_id"),
         F.lit(None).cast(schemas.QUERY_RESULT).alias("query_result"),
+        F.lit(None).cast(schemas.ROW_METRICS).alias("metrics"),
     )
     opened = F.array(start)
     return (
@@ -390,6 +393,7 @@ def job_records(facts: RunFacts, per_run: DataFrame | None = None) -> DataFrame:
         ).alias("content"),
         F.lit(None).cast("string").alias("query_id"),
         F.lit(None).cast(schemas.QUERY_RESULT).alias("query_result"),
+        F.lit(None).cast(schemas.ROW_METRICS).alias("metrics"),
     )
     end_event = F.struct(
         F.lit(2).alias("step_number"),
@@ -403,6 +407,7 @@ def job_records(facts: RunFacts, per_run: DataFrame | None = None) -> DataFrame:
         ).alias("content"),
         F.lit(None).cast("string").alias("query_id"),
         F.lit(None).cast(schemas.QUERY_RESULT).alias("query_result"),
+        F.lit(None).cast(schemas.ROW_METRICS).alias("metrics"),
     )
     null_long = F.lit(None).cast("long")
     cols = {

@@ -9,7 +9,7 @@ large share of the orders costs one partial aggregate per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import cents_to_dollars
@@ -63,7 +63,11 @@ def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     Orders are aggregated to one row per customer before the join, so the join
     is one-to-one on the aggregate side and cannot be skewed by a hot customer.
     """
-    per_customer = customer_orders(orders.where(F.col("customer_id").isNotNull()))
+    return with_customer_orders(customers, customer_orders(orders.where(F.col("customer_id").isNotNull())))
+
+
+def with_customer_orders(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Every staged customer row with its row of ``customer_orders``."""
     return (
         customers.join(per_customer, "customer_id", "left")
         .select(
@@ -125,8 +129,7 @@ def customer_metrics(fct: DataFrame) -> DataFrame:
 def status_display_lookup(orders: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Each order row with the display name and sort order of its exact status.
 
-    ``status_codes`` is a seed: the caller passes it through a size check
-    before it is broadcast.
+    ``status_codes`` is a seed; Spark broadcasts it if it measures small.
     """
     codes = status_codes.select(
         F.col("status_code").alias("order_status"), "status_display_name", "sort_order")
@@ -180,6 +183,57 @@ def orders_tier_as_of(orders_current: DataFrame, tier_history: DataFrame) -> Dat
         F.max_by("_tier", F.struct("_from", "_tier")).alias("tier"))
 
 
+def orders_quality_gate(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every delivered order row with the names of the declared tests it fails.
+
+    ``failed_tests`` is in alphabetical order and empty for ``accepted`` rows.  Each
+    row is kept once: customers are reduced to their distinct ids before the join,
+    which is salted for customers with a large share of the orders.
+    """
+    known = customers.where("customer_id IS NOT NULL").select(F.col("customer_id").alias("_known")).distinct()
+    joined = skew_aware_join(orders, known, "customer_id", "_known", "left")
+    status = F.col("order_status")
+    tests = {
+        "orders_customer_id_relationship": F.col("customer_id").isNotNull() & F.col("_known").isNull(),
+        "orders_order_id_not_null": F.col("order_id").isNull(),
+        "orders_order_status_accepted": status.isNotNull() & ~status.isin(ACCEPTED_ORDER_STATUSES),
+    }
+    failed = F.array_compact(F.array(*[F.when(fails, name) for name, fails in tests.items()]))
+    return joined.select(*orders.columns, (F.size(failed) == 0).alias("accepted"), failed.alias("failed_tests"))
+
+
+def payments_reconciliation(fct: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was paid per order beside what the order fact counts.
+
+    The fact counts a payment as often as it was delivered, ``paid`` counts each
+    payment id once, so ``difference`` shows repeated deliveries and payments that have
+    no order.
+    """
+    once = payments.groupBy("order_id", "payment_id").agg(F.max("amount").alias("amount"))
+    paid = once.groupBy("order_id").agg(F.count("payment_id").alias("payments"), F.sum("amount").alias("_cents"))
+    counted = fct.select("order_id", F.lit(True).alias("in_orders"), F.col("amount").alias("fact_amount"))
+    dollars = cents_to_dollars(F.coalesce(F.col("_cents"), F.lit(0)))
+    return counted.join(paid, "order_id", "full_outer").select(
+        "order_id", F.coalesce("in_orders", F.lit(False)).alias("in_orders"), F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
+        dollars.alias("paid"), "fact_amount",
+        (dollars - F.coalesce(F.col("fact_amount"), F.lit(0).cast("decimal(16,2)"))).cast("decimal(16,2)").alias("difference"))
+
+
+def customer_cohort_retention(orders_current: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many order again in each later month.
+
+    A customer is reduced to the set of months with an order, which the calendar
+    bounds, so a customer with a large share of the orders costs no more than others.
+    """
+    placed = orders_current.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    months = placed.groupBy("customer_id").agg(F.collect_set(F.trunc("order_date", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    number = F.months_between("month", "cohort_month").cast("int").alias("month_number")
+    counts = active.groupBy("cohort_month", number).agg(F.count("*").alias("active_customers"))
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
 # DuckDB statements that state the same results over the raw tables, used as
 # independent checks of the DataFrame plans.
 STG_CUSTOMERS_SQL = "SELECT id AS customer_id, first_name, last_name FROM shop_customers"
@@ -353,3 +407,50 @@ SELECT customer_id, cur, TIMESTAMP '2027-01-01 00:00:00', NULL FROM cur c
 WHERE NOT EXISTS (SELECT 1 FROM tier_history t WHERE t.customer_id = c.customer_id AND t.valid_to IS NULL
                   AND t.tier IS NOT DISTINCT FROM c.cur)
 """
+
+ORDERS_QUALITY_GATE_SQL = """
+WITH tested AS (
+  SELECT *, list_filter([
+      CASE WHEN user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.id = o.user_id)
+           THEN 'orders_customer_id_relationship' END,
+      CASE WHEN id IS NULL THEN 'orders_order_id_not_null' END,
+      CASE WHEN status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
+           THEN 'orders_order_status_accepted' END], lambda x: x IS NOT NULL) AS failed_tests
+  FROM shop_orders o)
+SELECT id AS order_id, user_id AS customer_id, order_date, status AS order_status, _etl_loaded_at,
+       len(failed_tests) = 0 AS accepted, failed_tests
+FROM tested
+"""
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH deliveries AS (
+  SELECT id, _etl_loaded_at AS loaded, max(status) AS status FROM shop_orders
+  WHERE id IS NOT NULL AND _etl_loaded_at IS NOT NULL GROUP BY id, _etl_loaded_at),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS opens
+  FROM deliveries WINDOW w AS (PARTITION BY id ORDER BY loaded))
+SELECT id AS order_id, status AS order_status, loaded AS valid_from, lead(loaded) OVER (PARTITION BY id ORDER BY loaded) AS valid_to
+FROM marked WHERE opens
+"""
+
+PAYMENTS_RECONCILIATION_SQL = f"""
+WITH fct AS ({FCT_ORDERS_SQL}),
+once AS (SELECT DISTINCT ON (orderid, id) orderid, id, amount FROM shop_payments),
+paid AS (SELECT orderid, count(*) AS payments, coalesce(sum(amount), 0) AS cents FROM once GROUP BY orderid)
+SELECT coalesce(f.order_id, p.orderid) AS order_id, f.order_id IS NOT NULL AS in_orders, coalesce(p.payments, 0) AS payments,
+       CAST(coalesce(p.cents, 0) * 0.01 AS DECIMAL(16,2)) AS paid, f.amount AS fact_amount,
+       CAST(coalesce(p.cents, 0) * 0.01 - coalesce(f.amount, 0) AS DECIMAL(16,2)) AS difference
+FROM fct f FULL JOIN paid p ON f.order_id = p.orderid
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM ({CURRENT_ORDERS_SQL})
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS n FROM first GROUP BY cohort)
+SELECT CAST(f.cohort AS DATE) AS cohort_month, CAST(date_diff('month', f.cohort, a.month) AS INT) AS month_number,
+       count(*) AS active_customers, any_value(s.n) AS cohort_size, count(*) / any_value(s.n) AS retention
+FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY 1, 2
+"""

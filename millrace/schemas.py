@@ -155,6 +155,10 @@ QUERY_RESULT = T.StructType([
     T.StructField("execution_status", T.StringType()),
 ])
 
+# Row counts of a completed model, as recorded on its completion event.
+ROW_METRICS = T.StructType([T.StructField(name, T.LongType()) for name in (
+    "rows_total", "rows_produced", "rows_inserted", "rows_updated", "rows_deleted", "rows_written_to_result")])
+
 # One timeline event as stored in the log.  Job and model events share this
 # type so that they can live in one array column and be merged per job.
 TIMELINE_EVENT = T.StructType([
@@ -166,4 +170,5 @@ TIMELINE_EVENT = T.StructType([
     T.StructField("content", T.MapType(T.StringType(), T.StringType())),
     T.StructField("query_id", T.StringType()),
     T.StructField("query_result", QUERY_RESULT),
+    T.StructField("metrics", ROW_METRICS),
 ])

@@ -1,5 +1,7 @@
 """Publishing models: views, full-rebuild tables and versioned tables.
 
+Tables that grow by merges are in ``millrace.sources.keyed_table``.
+
 Plain Parquet folders cannot be updated in place, and a folder must not be
 overwritten while a plan still reads it.  A *versioned table* is therefore a
 folder of numbered version folders (``v=00000001``, ...).  A writer always
@@ -102,24 +104,6 @@ def materialize_table_counted(df: DataFrame, table_path: str,
     return df.sparkSession.read.parquet(path), int(observation.get["rows"])
 
 
-def materialize_incremental(spark: SparkSession, table_path: str, batch: DataFrame, keys: list[str],
-                            order_by: list | None = None, full_refresh: bool = False) -> DataFrame:
-    """Upsert ``batch`` into the versioned table on ``keys`` and write a new version.
-
-    The batch is first reduced to one winner per key (the greatest
-    ``order_by`` tuple).  With ``order_by`` a stored row is replaced only by a
-    greater one, so late or repeated rows never win; without it the batch row
-    always wins.  ``full_refresh`` (or a table with no version yet) builds the
-    table from the batch alone.  Returns the stored rows.
-    """
-    from millrace.operators.keyed import latest_per_key, merge_upsert
-
-    current = None if full_refresh else read_latest(spark, table_path)
-    winners = latest_per_key(batch, keys, order_by) if order_by else batch
-    merged = winners if current is None else merge_upsert(current.select(*batch.columns), winners, keys, order_by)
-    return materialize_table(merged, table_path)
-
-
 def clustered_write(df: DataFrame, table_path: str, partition_col: str, sort_cols: list[str]) -> str:
     """Write a table partitioned by ``partition_col`` and sorted by ``sort_cols`` inside each file.
 

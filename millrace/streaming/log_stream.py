@@ -6,10 +6,12 @@ folders are read with Structured Streaming and unioned into one stream of
 fact envelopes, so a single ``foreachBatch`` sink sees every micro-batch:
 
 1. the batch's facts are written to a fact store, one folder per batch id
-   (a replayed batch overwrites its own folder, so replays add nothing);
-2. the runs the batch mentions are rebuilt from all their stored facts;
-3. the rebuilt records are merged into the log on its key and written as a
-   new log version (readers see the old or the new version, never a mix).
+   (a replayed batch overwrites its own folder, so replays add nothing), with the
+   facts of a run always in the same bucket;
+2. the runs the batch mentions are rebuilt from all their stored facts, read from
+   their buckets only;
+3. the rebuilt records are merged into the log on its key, which rewrites the
+   buckets they are in (readers see the old or the new version, never a mix).
 
 Progress is kept in the stream checkpoint, so a restart after a stop resumes
 at the first unfinished batch and reaches the same final rows.
@@ -19,11 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from millrace import schemas
-from millrace.operators.keyed import merge_upsert
 from millrace.plans import runlog
-from millrace.sources import sinks
+from millrace.sources.keyed_table import KeyedTable
+
+#: Buckets of the fact store, by run.
+FACT_BUCKETS = 16
 
 
 def _envelopes(spark: SparkSession, jobs_dir: str, models_dir: str, max_files: int) -> DataFrame:
@@ -41,47 +46,47 @@ def _envelopes(spark: SparkSession, jobs_dir: str, models_dir: str, max_files: i
 class LogUpdater:
     """The ``foreachBatch`` body: store facts, rebuild touched runs, merge, write a version."""
 
-    def __init__(self, store: str, log_path: str, session_history: DataFrame, account_history: DataFrame):
+    def __init__(self, store: str, log: KeyedTable, session_history: DataFrame, account_history: DataFrame):
         self.store = store.rstrip("/")
-        self.log_path = log_path
+        self.log = log
         self.session_history = session_history
         self.account_history = account_history
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        jobs_path = f"{self.store}/jobs/batch={batch_id}"
-        models_path = f"{self.store}/models/batch={batch_id}"
+        batch = batch.withColumn("bucket", F.pmod(F.xxhash64("invocation_id"), F.lit(FACT_BUCKETS)).cast("int"))
         batch.persist()
-        batch.where(F.col("job").isNotNull()).select("job.*").write.mode("overwrite").parquet(jobs_path)
-        batch.where(F.col("model").isNotNull()).select("model.*").write.mode("overwrite").parquet(models_path)
-        batch.unpersist()
-        touched = (
-            spark.read.schema(schemas.RUN_JOBS).parquet(jobs_path).select("invocation_id")
-            .unionByName(spark.read.schema(schemas.RUN_MODELS).parquet(models_path).select("invocation_id"))
-            .distinct()
-        )
-        all_jobs = spark.read.schema(schemas.RUN_JOBS).parquet(f"{self.store}/jobs")
-        all_models = spark.read.schema(schemas.RUN_MODELS).parquet(f"{self.store}/models")
+        for kind in ("job", "model"):
+            facts = batch.where(F.col(kind).isNotNull()).select(f"{kind}.*", "bucket").repartition("bucket")
+            facts.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.store}/{kind}s/batch={batch_id}")
+        touched = batch.select("invocation_id").distinct()
+        buckets = [x.bucket for x in batch.select("bucket").distinct().collect()]
+
+        def stored(kind: str, schema: StructType) -> DataFrame:
+            facts = spark.read.schema(StructType([*schema, StructField("bucket", IntegerType())])).parquet(f"{self.store}/{kind}s")
+            return facts.where(F.col("bucket").isin(buckets)).join(touched, "invocation_id", "left_semi").drop("bucket", "batch")
+
         facts = runlog.RunFacts.of(
-            all_jobs.join(touched, "invocation_id", "left_semi").select(*schemas.RUN_JOBS.names),
-            all_models.join(touched, "invocation_id", "left_semi").select(*schemas.RUN_MODELS.names),
-            self.session_history, self.account_history)
-        fresh = runlog.execution_log(facts)
-        current = sinks.read_latest(spark, self.log_path)
-        merged = fresh if current is None else merge_upsert(current.select(*fresh.columns), fresh, runlog.LOG_KEY)
-        sinks.write_version(merged, self.log_path)
+            stored("job", schemas.RUN_JOBS), stored("model", schemas.RUN_MODELS), self.session_history, self.account_history)
+        self.log.upsert(runlog.execution_log(facts))
+        batch.unpersist()
+
+
+def _table(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable(spark, f"{work.rstrip('/')}/log", runlog.LOG_KEY)
 
 
 def run_log_stream(spark: SparkSession, jobs_dir: str, models_dir: str, session_history: DataFrame,
-                   account_history: DataFrame, work: str, max_files_per_trigger: int = 1,
+                   account_history: DataFrame, work: str, max_files_per_trigger: int = 1000,
                    available_now: bool = True):
     """Start (or resume) the log stream; returns the ``StreamingQuery``.
 
     ``work`` holds the checkpoint, the fact store and the log versions; passing
-    the same ``work`` after a stop resumes from the checkpoint.
+    the same ``work`` after a stop resumes from the checkpoint.  A micro-batch
+    takes all waiting files, up to ``max_files_per_trigger`` of each kind.
     """
     work = work.rstrip("/")
-    updater = LogUpdater(f"{work}/facts", f"{work}/log", session_history, account_history)
+    updater = LogUpdater(f"{work}/facts", _table(spark, work), session_history, account_history)
     writer = (_envelopes(spark, jobs_dir, models_dir, max_files_per_trigger).writeStream
               .foreachBatch(updater).option("checkpointLocation", f"{work}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -89,4 +94,4 @@ def run_log_stream(spark: SparkSession, jobs_dir: str, models_dir: str, session_
 
 
 def read_log(spark: SparkSession, work: str) -> DataFrame | None:
-    return sinks.read_latest(spark, f"{work.rstrip('/')}/log")
+    return _table(spark, work).read()

@@ -3,7 +3,7 @@
 import pytest
 
 from millrace import jobs
-from millrace.plans import monitoring, run_analytics, runlog, shop
+from millrace.plans import lineage, monitoring, run_analytics, runlog, shop
 from tests.conftest import data_dir, duck, same_rows
 
 CASES = [
@@ -69,6 +69,12 @@ CASES = [
     (jobs.credit_usage, monitoring.CREDIT_USAGE_SQL),
     (jobs.warehouse_daily_credits, monitoring.WAREHOUSE_DAILY_CREDITS_SQL),
     (jobs.storage_growth, monitoring.STORAGE_GROWTH_SQL),
+    (jobs.order_status_history, shop.ORDER_STATUS_HISTORY_SQL),
+    (jobs.orders_quality_gate, shop.ORDERS_QUALITY_GATE_SQL),
+    (jobs.payments_reconciliation, shop.PAYMENTS_RECONCILIATION_SQL),
+    (jobs.customer_cohort_retention, shop.CUSTOMER_COHORT_RETENTION_SQL),
+    (jobs.project_catalog, lineage.PROJECT_CATALOG_SQL),
+    (jobs.model_row_count_changes, run_analytics.MODEL_ROW_COUNT_CHANGES_SQL),
 ]
 
 
