@@ -133,7 +133,8 @@ def run_failure_risk(facts: RunFacts, prior_strength: float = 400.0, before: obj
     dependencies, as of its latest result.  ``risk_score`` is
     ``(errors + k * segment_rate) / (runs + k)`` with ``k = prior_strength``
     pseudo-runs, so a model with few runs is not scored 0 or 1 on luck.
-    Segment rates are Laplace-smoothed.  Errors are rare (a few percent of
+    A segment's rate is itself shrunk toward the rate of all results, so that a
+    segment with a handful of runs says little.  Errors are rare (a few percent of
     results), so a model's own record needs hundreds of runs to outweigh its
     segment; the default strength was chosen by back-testing on later runs.
     ``before`` restricts training to results started before that time, for
@@ -156,9 +157,9 @@ def run_failure_risk(facts: RunFacts, prior_strength: float = 400.0, before: obj
         F.max_by("_mat", latest).alias("materialization"),
         F.max_by("_deps", latest).alias("dependency_count"),
     )
+    k, overall = F.lit(prior_strength), res.agg(F.avg("_err")).scalar()
     segments = res.groupBy(F.col("_mat").alias("materialization"), F.col("_deps").alias("dependency_count")).agg(
-        ((F.sum("_err") + F.lit(0.5)) / (F.count(F.lit(1)) + F.lit(1.0))).alias("segment_error_rate"))
-    k = F.lit(prior_strength)
+        ((F.sum("_err") + k * overall) / (F.count(F.lit(1)) + k)).alias("segment_error_rate"))
     return per_model.join(segments, ["materialization", "dependency_count"], "left").select(
         *keys, "runs", "errors", "last_status", "materialization", "dependency_count", "segment_error_rate",
         ((F.col("errors") + k * F.col("segment_error_rate")) / (F.col("runs") + k)).alias("risk_score"),

@@ -37,12 +37,27 @@ CSV_OPTIONS = {
 }
 
 
+def splits_at_lines(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether every record of the files is one line, so that a file can be read by many tasks.
+
+    A line break inside a quoted value leaves a line with an odd number of quotes.
+    Lines that end in a carriage return are left to the reader of whole files.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return lines.where((quotes % 2 == 1) | F.col("value").contains("\r")).isEmpty()
+
+
 def read_csv_strict(spark: SparkSession, paths: str | list[str], schema: T.StructType,
                     delimiter: str = ",", header: bool = True) -> DataFrame:
-    """Read CSV files with ``schema``; any malformed line fails the read."""
+    """Read CSV files with ``schema``; any malformed line fails the read.
+
+    Large files are read in parts, unless a value in them holds a line break.
+    """
     reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
     reader = reader.option("sep", delimiter).option("header", "true" if header else "false")
-    reader = reader.option("emptyValue", EMPTY).option("multiLine", "true").option("enforceSchema", "true")
+    reader = reader.option("emptyValue", EMPTY).option("enforceSchema", "true")
+    reader = reader.option("lineSep", "\n") if splits_at_lines(spark, paths) else reader.option("multiLine", "true")
     rows = reader.csv(paths)
     texts = {f.name: F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)) for f in schema.fields if f.dataType == T.StringType()}
     return rows.withColumns(texts)

@@ -9,6 +9,11 @@ writes a new version; the Parquet committer writes ``_SUCCESS`` only after all
 files of the version are in place, and readers take the newest version that has
 it.  So readers see the old or the new version, never a mix, and a writer that
 stops half-way leaves an incomplete folder that is never read and never reused.
+
+A session keeps the newest two versions that it wrote of each table and removes its
+own older ones when it publishes the next.  So a reader has until then to finish with
+a version.  Versions of other sessions are never removed; ``superseded_versions``
+lists them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
+#: Versions of a table that a session keeps of those it wrote.
+KEPT_VERSIONS = 2
+
+# Folders of the versions that this session wrote and still keeps, by table.
+_WRITTEN: dict[str, list[str]] = {}
+
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a view: the plan is stored, no rows are."""
@@ -69,9 +80,21 @@ def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    written = _WRITTEN.setdefault(table_path.rstrip("/"), [])
+    written.append(path)
+    while len(written) > KEPT_VERSIONS:
+        fs, hpath = _fs(spark, written.pop(0))
+        fs.delete(hpath, True)
     return path
 
 
+def superseded_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of all versions but the newest complete one, which may be removed when no reader needs them."""
+    newest = latest_version_path(spark, table_path)
+    paths = [f"{table_path.rstrip('/')}/v={number:08d}" for number, _ in _versions(spark, table_path)]
+    return [path for path in paths if newest is not None and path < newest]
+
+
 def read_latest(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
     """The newest complete version of a versioned table, or None if there is none."""
     path = latest_version_path(spark, table_path)

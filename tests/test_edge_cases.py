@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import jobs, schemas
-from millrace.config import table_dir
+from millrace.config import table_dir, work_dir
 from millrace.functions.columns import (
     cents_to_dollars, clean_error_message, execution_type, whole_seconds_between,
 )
@@ -457,3 +457,41 @@ print("RESULT", *row)
     done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"TZ": "America/New_York", "PYTHONPATH": root},
                           capture_output=True, text=True, timeout=120)
     assert "RESULT 2026-03-08 06:00:00 1801" in done.stdout, done.stderr[-2000:]
+
+
+def test_csv_files_are_split_only_where_records_are_lines(spark, tmp_path):
+    from millrace.sources.csv_ingest import read_csv_strict, splits_at_lines
+
+    texts = {
+        "lines": 'id,s\n1,"a, ""b"""\n2,c\n', "breaks": 'id,s\n1,"a\nb"\n2,c\n', "pairs": 'id,s\n1,"a""\n""b"\n2,c\n',
+        "returns": 'id,s\r\n1,a\r\n2,c\r\n', "inner": 'id,s\n1,"a\rb"\n2,c\n',
+    }
+    want = {"lines": 'a, "b"', "breaks": "a\nb", "pairs": 'a"\n"b', "returns": "a", "inner": "a\rb"}
+    kind = schemas.T.StructType([schemas.T.StructField("id", schemas.T.LongType()), schemas.T.StructField("s", schemas.T.StringType())])
+    for name, text in texts.items():
+        path = tmp_path / f"{name}.csv"
+        path.write_bytes(text.encode())
+        assert splits_at_lines(spark, str(path)) == (name == "lines")
+        assert sorted(map(tuple, read_csv_strict(spark, str(path), kind).collect())) == [(1, want[name]), (2, "c")]
+
+
+def test_a_session_removes_only_its_own_older_versions(spark):
+    folder = work_dir(spark, "versions")
+    spark.range(1).write.parquet(f"{folder}/v=00000001")  # as another session left it
+    paths = [sinks.write_version(spark.range(n), folder) for n in range(2, 6)]
+    assert [spark.read.parquet(x).count() for x in (f"{folder}/v=00000001", *paths[2:])] == [1, 4, 5]
+    assert not any(os.path.exists(x) for x in paths[:2])
+    assert sinks.superseded_versions(spark, folder) == [f"{folder}/v=00000001", paths[2]]
+
+
+def test_failure_risk_of_a_model_with_one_run_stays_near_the_common_rate(spark):
+    from types import SimpleNamespace
+
+    from millrace.plans.run_analytics import run_failure_risk
+
+    # Made-up results: one model with many runs and few errors, another with one good run and more dependencies.
+    rows = [(f"r{i}", "model.p.old", "old", "table", "error" if i % 50 == 0 else "success", ["a"], T0) for i in range(400)]
+    rows.append(("r1", "model.p.new", "new", "table", "success", ["a"] * 12, T0))
+    results = spark.createDataFrame(rows, "invocation_id string, unique_id string, model_name string, materialization string, status string, depends_on array<string>, started_at timestamp_ntz")
+    risk = {r.model_name: r.risk_score for r in run_failure_risk(SimpleNamespace(results=results)).collect()}
+    assert abs(risk["new"] - 0.02) < 0.001 and abs(risk["old"] - 0.02) < 0.001
