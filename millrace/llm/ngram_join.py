@@ -60,12 +60,12 @@ def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(doc[new], np.arange(len(texts) + 1))
 
 
-def _count(width: int):
+def _count(hashes_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for part in in_slices(batch, "text"):
-                hashes, _ = _sets(part.column("text"), width)
+                hashes = hashes_of(part.column("text"))
                 np.add.at(totals, (hashes >> np.uint64(42)).astype(np.int64), 1)
         blocks = totals.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
@@ -86,9 +86,12 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
 
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each counter are, in half powers of two: ``COUNTERS`` bytes, whatever the input."""
-    counted = docs.mapInArrow(_count(width), "block int, counts binary")
+def shingle_frequencies(docs: DataFrame, hashes_of) -> np.ndarray:
+    """How common the shingles of each counter are, in half powers of two: ``COUNTERS`` bytes, whatever the input.
+
+    ``hashes_of`` gives the shingle hashes of a column of texts.
+    """
+    counted = docs.mapInArrow(_count(hashes_of), "block int, counts binary")
     rows = counted.repartition("block").mapInArrow(_add_up, "block int, levels binary").collect()
     table = np.zeros((COUNTERS // BLOCK, BLOCK), dtype=np.uint8)
     for block, levels in rows:
@@ -137,12 +140,16 @@ def _sign(width: int, percent: int, frequencies):
 
 
 def _whole_sets(width: int):
+    """The set of each text; texts whose set has another ``sum`` are another row of the same document and left out."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_slices(batch, "text"):
                 hashes, first = _sets(part.column("text"), width)
+                sums = np.add.reduceat(np.append(hashes, np.uint64(0)), first[:-1]) * (np.diff(first) > 0)
+                own = pa.array(sums.view(np.int64) == part.column("sum").to_numpy())
                 sets = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.record_batch([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+                yield pa.record_batch([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"]).filter(own)
 
     return run
 
@@ -162,7 +169,14 @@ def _verify(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, prefixes: DataFrame, width: int, percent: int, store: str) -> DataFrame:
+    """The pairs whose sets are alike.  Sets are built only for documents in pairs that share enough of their prefixes."""
+    spark = docs.sparkSession
+    _enough_matches(pairs, prefixes).write.parquet(f"{store}-pairs")
+    pairs = spark.read.schema("a long, b long").parquet(f"{store}-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(prefixes.select("doc_id", "sum"), "doc_id")
+    docs.join(wanted, "doc_id").mapInArrow(_whole_sets(width), "doc_id long, shingles binary").write.parquet(f"{store}-sets")
+    sets = spark.read.schema("doc_id long, shingles binary").parquet(f"{store}-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verify(percent), "a long, b long")
@@ -201,7 +215,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs.select("text"), width))
+    frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs.select("text"), lambda texts: _sets(texts, width)[0]))
     store = work_dir(spark, "ngram_join")
     docs.mapInArrow(_sign(width, percent, frequencies), SIGNATURE).write.parquet(f"{store}/signatures")
     signed = spark.read.schema(SIGNATURE).parquet(f"{store}/signatures")
@@ -217,14 +231,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     tokens.join(shared.drop("other"), "shingle").withColumn("earlier", earlier).write.parquet(f"{store}/tokens")
     tokens = spark.read.parquet(f"{store}/tokens")
 
-    wanted = tokens.select("doc_id").distinct()
-    docs.join(wanted, "doc_id").mapInArrow(_whole_sets(width), "doc_id long, shingles binary").dropDuplicates(["doc_id"]).write.parquet(f"{store}/sets")
-    sets = spark.read.parquet(f"{store}/sets")
-
     near = tokens.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "size")
     sizes = tokens.select(F.col("doc_id").alias("a"), F.col("size").alias("hub_size")).distinct()
     near = near.distinct().join(sizes, "a").where(f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)")
-    _links(_enough_matches(near.select("a", "b"), prefixes), sets, percent).write.parquet(f"{store}/near")
+    _links(docs, near.select("a", "b"), prefixes, width, percent, f"{store}/near").write.parquet(f"{store}/near")
     links = spark.read.schema("a long, b long").parquet(f"{store}/near")
 
     part = connected_components(links).select(F.col("id").alias("doc_id"), "component")
@@ -232,7 +242,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     main = placed.groupBy("shingle").agg(F.min_by("component", "doc_id").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(main.where("low < high").select("shingle", "main"), "shingle")
     apart = _meeting(placed.where("component != main"), placed, percent)
-    links = links.union(_links(_enough_matches(apart, prefixes), sets, percent))
+    links = links.union(_links(docs, apart, prefixes, width, percent, f"{store}/apart"))
 
     found = connected_components(links).select(F.col("id").alias("doc_id"), "component")
     grouped = signed.select("doc_id", *same).join(groups.withColumnRenamed("doc_id", "head"), same, "left")

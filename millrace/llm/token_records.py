@@ -30,11 +30,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import encode_texts, packed
-from millrace.llm.words import in_slices
+from millrace.llm.words import SLICE_BYTES, in_slices
 
 #: Text in a shard, about; a reader holds one shard at a time.
 SHARD_BYTES = 24 << 20
@@ -78,10 +79,9 @@ def _frames(tokenizer, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         text = tokenizer.value
         if text not in _TOKENIZERS:
-            made = Tokenizer.from_str(text)
-            made.encode_special_tokens = True
-            _TOKENIZERS[text] = made, {}
+            _TOKENIZERS[text] = Tokenizer.from_str(text), {}
         made, kept = _TOKENIZERS[text]
+        added = [x.content for x in made.get_added_tokens_decoder().values()]
 
         def merge(pieces: list[bytes]) -> list[bytes]:
             found = [x.ids for x in made.encode_batch_fast([x.decode() for x in pieces], add_special_tokens=False)]
@@ -89,10 +89,19 @@ def _frames(tokenizer, end_id: int):
             return packed(np.fromiter((i for x in found for i in x), np.int32, int(first[-1])), first)
 
         for batch in batches:
-            for part in in_slices(batch, "text"):
-                ids, first = encode_texts(part.column("text"), merge, kept)
-                each = zip(part.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True)
-                yield pa.record_batch([pa.array([frame(i, np.append(ids[a:b], end_id)) for i, a, b in each], pa.binary())], ["value"])
+            for part in in_slices(batch, "text", 2 * SLICE_BYTES):
+                texts = part.column("text").fill_null("")
+                holds = np.zeros(len(texts), dtype=bool)
+                for token in added:
+                    holds |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+                # Texts with an added token are encoded whole.  No piece of another text can hold one, so none is looked for there.
+                made.encode_special_tokens = False
+                whole = {i: made.encode(texts[i].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(holds).tolist()}
+                made.encode_special_tokens = True
+                ids, first = encode_texts(pc.if_else(pa.array(holds), "", texts), merge, kept)
+                rows = [whole.get(i, ids[a:b]) for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True))]
+                records = [frame(i, np.append(x, end_id).astype(np.int64)) for i, x in zip(part.column("doc_id").to_pylist(), rows, strict=True)]
+                yield pa.record_batch([pa.array(records, pa.binary())], ["value"])
 
     return run
 
@@ -101,8 +110,9 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     """Encode every text and write the records of all documents to new shards in ``folder``.
 
     ``tokenizer_path`` is a byte-level BPE file of the tokenizers library, read
-    on the driver.  Distinct pieces of text are encoded once for each batch; the
-    strings of special tokens are ordinary text.  ``end_id`` ends each document.
+    on the driver.  Distinct pieces of text are encoded once for each batch.  The
+    string of a token that the file adds, such as a special one, becomes its id, as
+    the library does by default.  ``end_id`` ends each document.
     A NULL text counts as empty; rows with a NULL ``doc_id`` come first.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
