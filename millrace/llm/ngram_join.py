@@ -71,7 +71,8 @@ def _count(hashes_of):
         used = np.flatnonzero(blocks.any(axis=1))
         for at in range(0, len(used), 256):
             some = used[at : at + 256]
-            yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array([blocks[i].tobytes() for i in some], pa.binary())], ["block", "counts"])
+            counts = [blocks[i].astype(np.min_scalar_type(blocks[i].max())).tobytes() for i in some]  # as narrow as a block allows
+            yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(counts, pa.binary())], ["block", "counts"])
 
     return run
 
@@ -80,7 +81,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-            totals[block] = totals.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
+            totals[block] = totals.get(block, 0) + np.frombuffer(counts.as_buffer(), f"u{len(counts.as_buffer()) // BLOCK}").astype(np.uint64)
     # Half powers of two are exact enough for an order and fit a byte.
     levels = [np.round(2 * np.log2(x + np.uint64(1))).astype(np.uint8).tobytes() for x in totals.values()]
     yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
@@ -225,7 +226,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     prefixes = signed.join(groups, [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     # The matches beyond the first are counted later; one of the leading shingles is always shared.
     leading = F.slice("prefix", F.lit(1), F.size("prefix") - F.col("matches") + 1)
-    tokens = prefixes.select("doc_id", "size", F.posexplode(leading).alias("place", "shingle"))
+    tokens = prefixes.select("doc_id", "size", F.posexplode(leading).alias("place", "shingle")).repartition("shingle")  # one shuffle to count and to join
     shared = tokens.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub < other")
     earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("place")) - 1
     tokens.join(shared.drop("other"), "shingle").withColumn("earlier", earlier).write.parquet(f"{store}/tokens")
