@@ -30,8 +30,8 @@ BROADCAST_WINDOWS = 1_000_000
 PUNCTUATION = "!\"#$&'()*+-/:;<=>?@[\\]^_`{|}~.,%\t\r\n"
 UNITS = r"(?<=[0-9] )(?:mm|cm|m|km|mg|g|kg|t|ml|cl|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|cents?|percent|degrees?|meters?|kilometers?|grams?|kilograms?|liters?|watts?|volts?)\b"
 NUMBER, NAME = r"[0-9]\S*", r"\p{Lu}\S*"
-#: Characters of scripts that put no spaces between words.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def _plain(text: Column) -> Column:
@@ -124,10 +124,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hashes = items.select("hash").distinct()
     hashes = F.broadcast(hashes) if hashes.count() <= BROADCAST_WINDOWS else hashes
 
-    plain, at = _plain(F.col("text")), F.col("at")
+    plain, at = F.col("plain"), F.col("at")
+    texts = docs.select("doc_id", F.explode(F.array(_plain(F.col("text")))).alias("plain"))  # a step of its own, made once for all templates
     templates = {"words": _template(plain), "folded": _template(plain, folded=True), "exact": _words(plain)}
-    words = docs.select("doc_id", *[_hashes(x).alias(name) for name, x in templates.items()]).where(F.size("words") >= WIDTH)
-    places = words.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)))
+    words = texts.select("doc_id", *[_hashes(x).alias(name) for name, x in templates.items()])
+    # Without an outer explode, the optimizer filters by the templates first and so makes them twice.
+    places = F.when(F.size("words") >= WIDTH, F.sequence(F.lit(0), F.size("words") - WIDTH))
+    places = words.withColumn("at", F.explode_outer(places))
     hashed = places.select("doc_id", F.explode(F.array(_window("words", at), _folded_window("folded", "exact", at))).alias("hash"))
     store = work_dir(docs.sparkSession, "decontamination")
     hashed.join(hashes, "hash", "left_semi").select("doc_id").distinct().write.parquet(store)

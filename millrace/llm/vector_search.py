@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a block of candidates and of a block of queries.
@@ -97,11 +97,9 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     left, right = _blocks(candidates, CANDIDATE_ROWS, "c"), _blocks(queries, QUERY_ROWS, "q")
     spark = candidates.sparkSession
     shares = spark.sparkContext.defaultParallelism
-    left = left.withColumn("share", F.expr(f"int(pmod(monotonically_increasing_id(), {shares}))"))
+    left = left.withColumn("share", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(shares)))  # the ids alone begin alike in every partition
     right = right.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     each = left.join(right, "share").drop("share").mapInArrow(_search(k), "query_id long, vec_id long, score long")
-    best = F.struct((-F.col("score")).alias("loss"), "vec_id")
-    merged = each.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(best)), 1, k).alias("best"))
-    return merged.select("query_id", F.posexplode("best")).select(
-        "query_id", (F.col("pos") + 1).cast("int").alias("rank"), "col.vec_id", (-F.col("col.loss")).alias("score")
-    )
+    # Spark cuts each task's matches down to the best k of a query before it shuffles them.
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return each.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
