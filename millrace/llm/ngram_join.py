@@ -62,11 +62,11 @@ def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(hashes_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, dtype=np.uint32)
+        totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for part in in_slices(batch, "text"):
                 hashes = hashes_of(part.column("text"))
-                np.add.at(totals, (hashes >> np.uint64(42)).astype(np.int64), 1)
+                totals += np.bincount((hashes >> np.uint64(42)).astype(np.int64), minlength=COUNTERS)
         blocks = totals.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
         for at in range(0, len(used), 256):
