@@ -10,6 +10,7 @@ holds ``<table>.parquet`` for each input table.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.config import table_dir, work_dir
 from millrace.operators import quality
 from millrace.operators.history import delivered_history, snapshot_scd2
-from millrace.plans import lineage, monitoring, project, reports, run_analytics, runlog, shop
+from millrace.plans import lineage, masking, monitoring, profiling, project, reports, run_analytics, runlog, shop
 from millrace.sources import sinks
 from millrace.sources.catalog import SOURCE_LOADED_AT, SOURCES, Tables, source_scan
 from millrace.sources.keyed_table import KeyedTable
@@ -640,3 +641,41 @@ def warehouse_daily_credits(spark: SparkSession, root: str) -> DataFrame:
 def storage_growth(spark: SparkSession, root: str) -> DataFrame:
     """Bytes per database and day, and the change since the previous day."""
     return monitoring.storage_growth(Tables(spark, root).storage_daily)
+
+
+def warehouse_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """How busy each warehouse was in every hour, beside the credits charged."""
+    t = Tables(spark, root)
+    return monitoring.warehouse_utilization(t.account_history, t.warehouse_metering)
+
+
+def recurring_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of all runs by type and code."""
+    return monitoring.recurring_errors(Tables(spark, root).run_models)
+
+
+def stale_models(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    """Stored tables whose upstream tables have been rebuilt since."""
+    t = Tables(spark, root)
+    return lineage.stale_models(t.run_jobs, t.run_models, lineage.upstream_lineage(t.run_models), target)
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column of the raw shop tables."""
+    t = Tables(spark, root)
+    return profiling.source_profile({x: getattr(t, x) for x in ("shop_customers", "shop_orders", "shop_payments")})
+
+
+def masked_dev_copy(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Write masked copies of the shop tables and return the customer dimension built from them.
+
+    The same secret gives the same copy.  Without one, a random secret is used once and forgotten.
+    """
+    t, secret = Tables(spark, root), secret or secrets.token_hex(32)
+    copies = {
+        "shop_customers": masking.masked_customers(t.shop_customers, secret),
+        "shop_orders": masking.masked_column(t.shop_orders, "user_id", secret),
+        "shop_payments": t.shop_payments,
+    }
+    stored = {name: sinks.materialize_table(copy, table_dir(spark, f"masked/{name}")) for name, copy in copies.items()}
+    return shop.dim_customers(shop.stg_customers(stored["shop_customers"]), shop.stg_orders(stored["shop_orders"]))

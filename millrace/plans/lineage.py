@@ -133,3 +133,42 @@ SELECT node_id, split_part(node_id, '.', 1) AS node_type, split_part(node_id, '.
        b.row_count, b.ended_at AS last_built_at
 FROM nodes LEFT JOIN builds b ON b.unique_id = node_id
 """
+
+
+#: Materializations that hold data of their own.
+STORED = ["table", "incremental", "snapshot", "seed"]
+
+
+def stale_models(jobs: DataFrame, results: DataFrame, lineage: DataFrame, target: str = "prod") -> DataFrame:
+    """Every stored table with its stored ancestors that were built after its own last build began.
+
+    ``lineage`` has every node's ancestors, also those behind views.  Builds on other
+    targets don't count, nor do failed ones.
+    """
+    runs = jobs.where(F.col("target_name") == target).select("invocation_id").distinct()
+    builds = results.where("status = 'success' AND started_at IS NOT NULL").join(runs, "invocation_id", "left_semi")
+    last = builds.groupBy("unique_id").agg(F.max(F.struct("started_at", "invocation_id", "materialization", "ended_at")).alias("last"))
+    stored = last.where(F.col("last.materialization").isin(STORED)).select(
+        "unique_id", F.col("last.started_at").alias("last_started_at"), F.col("last.ended_at").alias("ended_at"))
+    above = stored.select(F.col("unique_id").alias("ancestor_id"), F.col("ended_at").alias("built_at"))
+    newer = stored.join(lineage, "unique_id").join(above, "ancestor_id").where("built_at > last_started_at AND ancestor_id != unique_id")
+    newer = newer.groupBy("unique_id").agg(F.sort_array(F.collect_set("ancestor_id")).alias("newer_upstream"))
+    return stored.join(newer, "unique_id", "left").select(
+        "unique_id", "last_started_at", F.col("newer_upstream").isNotNull().alias("stale"),
+        F.coalesce("newer_upstream", F.array().cast("array<string>")).alias("newer_upstream"))
+
+
+STALE_MODELS_SQL = """
+WITH RECURSIVE edges AS (SELECT DISTINCT unique_id AS child, unnest(depends_on) AS parent FROM run_models),
+up AS (SELECT child, parent FROM edges UNION SELECT up.child, e.parent FROM up JOIN edges e ON e.child = up.parent),
+builds AS (
+  SELECT DISTINCT ON (unique_id) unique_id, started_at, ended_at, materialization FROM run_models
+  WHERE status = 'success' AND started_at IS NOT NULL AND invocation_id IN (SELECT invocation_id FROM run_jobs WHERE target_name = 'prod')
+  ORDER BY unique_id, started_at DESC, invocation_id DESC),
+stored AS (SELECT * FROM builds WHERE materialization IN ('table', 'incremental', 'snapshot', 'seed')),
+newer AS (
+  SELECT s.unique_id, list(a.unique_id ORDER BY a.unique_id) AS ids FROM stored s JOIN up ON up.child = s.unique_id
+  JOIN stored a ON a.unique_id = up.parent AND a.unique_id != s.unique_id AND a.ended_at > s.started_at GROUP BY 1)
+SELECT s.unique_id, s.started_at AS last_started_at, n.ids IS NOT NULL AS stale, coalesce(n.ids, []) AS newer_upstream
+FROM stored s LEFT JOIN newer n USING (unique_id)
+"""

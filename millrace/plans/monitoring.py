@@ -3,10 +3,10 @@ histories, joined to the execution log where a model's query is known."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import clean_error_message, project_of, round_half_up
+from millrace.functions.columns import clean_error_message, project_of, round_half_up, wall_micros
 from millrace.operators.keyed import latest_per_key
 from millrace.plans.runlog import MODEL_FAILURE_TYPE, RunFacts, join_key_or_unique, step_id
 
@@ -148,8 +148,6 @@ def storage_growth(storage: DataFrame) -> DataFrame:
     is per database, which holds one row per day, so its size is bounded by
     the history's length, not by data volume.
     """
-    from pyspark.sql import Window
-
     days = storage.dropDuplicates(["database_name", "usage_date"])
     w = Window.partitionBy("database_name").orderBy("usage_date")
     prev_date = F.lag("usage_date").over(w)
@@ -190,3 +188,88 @@ SELECT database_name, usage_date, average_database_bytes,
        date_diff('day', lag(usage_date) OVER w, usage_date)::INTEGER AS days_since_previous
 FROM d WINDOW w AS (PARTITION BY database_name ORDER BY usage_date)
 """
+
+
+def warehouse_utilization(account_history: DataFrame, metering: DataFrame) -> DataFrame:
+    """Per warehouse and hour: queries that ran, time with at least one running, most at once, and credits charged.
+
+    Executions are cut at full hours, so a window holds the starts and ends within one
+    hour of one warehouse, added up per moment before they are shuffled.  An execution
+    doesn't run at its ``end_time`` any more; rows that end before they run are left out.
+    """
+    hour = F.date_trunc("hour", F.col("start_time")).cast("timestamp_ntz")
+    last = F.date_trunc("hour", F.col("end_time") - F.expr("INTERVAL '0.000001' SECOND")).cast("timestamp_ntz")
+    per_hour = account_history.where("end_time > start_time").select(
+        "warehouse_name", "start_time", "end_time", F.explode(F.sequence(hour, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    begins = F.greatest("start_time", "hour_start")
+    ends = F.least("end_time", F.col("hour_start") + F.expr("INTERVAL 1 HOUR"))
+    moments = per_hour.select("warehouse_name", "hour_start", F.inline(F.array(
+        F.struct(wall_micros(begins).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("query")),
+        F.struct(wall_micros(ends).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("query")))))
+    moments = moments.groupBy("warehouse_name", "hour_start", "at").agg(F.sum("change").alias("change"), F.sum("query").alias("queries"))
+    in_order = Window.partitionBy("warehouse_name", "hour_start").orderBy("at")
+    running = moments.select(
+        "warehouse_name", "hour_start", "queries", F.sum("change").over(in_order).alias("running"), (F.lead("at").over(in_order) - F.col("at")).alias("lasts"))
+    used = running.groupBy("warehouse_name", "hour_start").agg(
+        F.sum("queries").alias("queries"), F.sum(F.when(F.col("running") > 0, F.col("lasts"))).alias("busy"), F.max("running").alias("peak"))
+    charged = metering.where("start_time IS NOT NULL").select("warehouse_name", hour.alias("hour_start"), "credits_used")
+    count = [F.coalesce(F.sum(x), F.lit(0)).cast("long") for x in ("queries", "busy", "peak")]
+    return used.unionByName(charged, allowMissingColumns=True).groupBy("warehouse_name", "hour_start").agg(
+        count[0].alias("queries"), F.floor(count[1] / 1000).cast("long").alias("busy_ms"), count[2].alias("peak_queries"),
+        F.sum("credits_used").cast("decimal(38,9)").alias("credits_used"))
+
+
+WAREHOUSE_UTILIZATION_SQL = """
+WITH runs AS (
+  SELECT row_number() OVER () AS n, warehouse_name, start_time AS s, end_time AS e FROM account_history WHERE end_time > start_time),
+parts AS (
+  SELECT n, warehouse_name, h AS hour_start, greatest(s, h) AS s, least(e, h + INTERVAL 1 HOUR) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM runs)),
+-- A run adds to the busy time what lies after the ends of all that began before it.
+added AS (
+  SELECT *, max(e) OVER (PARTITION BY warehouse_name, hour_start ORDER BY s, n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM parts),
+busy AS (
+  SELECT warehouse_name, hour_start, count(*) AS queries,
+         sum(greatest(epoch_us(e) - greatest(epoch_us(s), coalesce(epoch_us(seen), 0)), 0)) // 1000 AS busy_ms
+  FROM added GROUP BY ALL),
+-- The most run at once when one of them begins.
+peak AS (
+  SELECT warehouse_name, hour_start, max(c) AS peak_queries FROM (
+    SELECT a.warehouse_name, a.hour_start, a.n, count(*) AS c FROM parts a JOIN parts b
+    ON a.warehouse_name IS NOT DISTINCT FROM b.warehouse_name AND a.hour_start = b.hour_start AND b.s <= a.s AND b.e > a.s GROUP BY ALL) GROUP BY ALL),
+credits AS (
+  SELECT warehouse_name, date_trunc('hour', start_time) AS hour_start, sum(credits_used) AS credits_used
+  FROM warehouse_metering WHERE start_time IS NOT NULL GROUP BY ALL),
+keys AS (SELECT warehouse_name, hour_start FROM busy UNION SELECT warehouse_name, hour_start FROM credits)
+SELECT k.warehouse_name, k.hour_start, coalesce(b.queries, 0) AS queries, coalesce(b.busy_ms, 0)::BIGINT AS busy_ms,
+       coalesce(p.peak_queries, 0) AS peak_queries, c.credits_used
+FROM keys k
+LEFT JOIN busy b ON k.warehouse_name IS NOT DISTINCT FROM b.warehouse_name AND k.hour_start = b.hour_start
+LEFT JOIN peak p ON k.warehouse_name IS NOT DISTINCT FROM p.warehouse_name AND k.hour_start = p.hour_start
+LEFT JOIN credits c ON k.warehouse_name IS NOT DISTINCT FROM c.warehouse_name AND k.hour_start = c.hour_start
+"""
+
+
+def recurring_errors(results: DataFrame) -> DataFrame:
+    """Errors of all runs by type and code, with how many results, models and runs they hit.
+
+    The type is the message's first line up to `` in model ``; the code is its first
+    six-digit number before `` (``.  Both are NULL without a message.
+    """
+    errors = results.where("status = 'error'").distinct()
+    code = F.regexp_extract("message", r"(?<![0-9])([0-9]{6}) \(", 1)
+    return errors.groupBy(
+        F.trim(F.substring_index(F.regexp_extract("message", r"\A[^\r\n]*", 0), " in model ", 1)).alias("error_type"),
+        F.nullif(code, F.lit("")).alias("error_code"),
+    ).agg(
+        F.count("*").alias("errors"), F.countDistinct("unique_id").alias("models"), F.countDistinct("invocation_id").alias("runs"),
+        F.min("started_at").alias("first_seen"), F.max("started_at").alias("last_seen"))
+
+
+RECURRING_ERRORS_SQL = r"""
+SELECT trim(split_part(regexp_extract(message, '^[^\r\n]*'), ' in model ', 1), ' ') AS error_type,
+       nullif(regexp_extract(message, '(?:^|[^0-9])([0-9]{6}) \(', 1), '') AS error_code,
+       count(*) AS errors, count(DISTINCT unique_id) AS models, count(DISTINCT invocation_id) AS runs,
+       min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM (SELECT DISTINCT * FROM run_models WHERE status = 'error') GROUP BY 1, 2
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from millrace import jobs
-from millrace.plans import lineage, monitoring, run_analytics, runlog, shop
+from millrace.plans import lineage, monitoring, profiling, run_analytics, runlog, shop
 from tests.conftest import data_dir, duck, same_rows
 
 CASES = [
@@ -74,6 +74,10 @@ CASES = [
     (jobs.payments_reconciliation, shop.PAYMENTS_RECONCILIATION_SQL),
     (jobs.customer_cohort_retention, shop.CUSTOMER_COHORT_RETENTION_SQL),
     (jobs.project_catalog, lineage.PROJECT_CATALOG_SQL),
+    (jobs.stale_models, lineage.STALE_MODELS_SQL),
+    (jobs.warehouse_utilization, monitoring.WAREHOUSE_UTILIZATION_SQL),
+    (jobs.recurring_errors, monitoring.RECURRING_ERRORS_SQL),
+    (jobs.source_profile, profiling.SOURCE_PROFILE_SQL),
     (jobs.model_row_count_changes, run_analytics.MODEL_ROW_COUNT_CHANGES_SQL),
 ]
 
