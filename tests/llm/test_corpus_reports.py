@@ -111,6 +111,27 @@ def test_quality_ranking_on_held_out_texts(spark):
     assert scores[600] == scores[601] and 0 <= scores[600] <= 1
 
 
+def test_quality_ranking_learns_from_every_share(spark, monkeypatch):
+    """The texts are made up: bad ones are in capitals."""
+    monkeypatch.setattr(quality_ranking, "SHARE", 50)
+    used, fit = spark.sparkContext.accumulator(0), quality_ranking._fit_share
+
+    def counted(*settings):
+        run = fit(*settings)
+
+        def count(table):
+            used.add(len(table))
+            return run(table)
+
+        return count
+
+    monkeypatch.setattr(quality_ranking, "_fit_share", counted)
+    docs = spark.createDataFrame([(i, f"some words {i} and more" if i % 2 else f"SOME WORDS {i} AND MORE") for i in range(300)], DOCS)
+    model = quality_ranking.train_from_tables(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality"))
+    assert used.value == 300
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in quality_ranking.score_quality(docs, model).collect())
+
+
 def test_quality_threshold_is_the_quantile_of_bad_texts():
     random = np.random.default_rng(1)
     good = np.arange(1000) % 2 == 0
