@@ -132,6 +132,19 @@ def test_quality_ranking_learns_from_every_share(spark, monkeypatch):
     assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in quality_ranking.score_quality(docs, model).collect())
 
 
+def test_quality_texts_are_described_before_any_join(spark, monkeypatch):
+    plans, described = [], quality_ranking._described
+
+    def seen(texts):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return described(texts)
+
+    monkeypatch.setattr(quality_ranking, "_described", seen)
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(10)], DOCS)
+    quality_ranking.train_from_tables(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality"))
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_quality_threshold_is_the_quantile_of_bad_texts():
     random = np.random.default_rng(1)
     good = np.arange(1000) % 2 == 0
